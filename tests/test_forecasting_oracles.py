@@ -29,11 +29,12 @@ CASES = [
     (fc.forecast_backtest_job, sql.FORECAST_BACKTEST_SQL, SVC + ["step"]),
     (fc.horizon_timeline_job, sql.HORIZON_TIMELINE_SQL, SVC + ["kind", "ts"]),
     (fc.scaling_lead_time_job, sql.SCALING_LEAD_TIME_SQL, SVC + ["crossing_ts"]),
+    (fc.anomaly_clean_job, sql.ANOMALY_CLEAN_SQL, ["group_id", "bucket"]),
     (gauges.gauge_snapshot_job, sql.GAUGE_SNAPSHOT_SQL, ["job", "instance", "metric", "labels_key"]),
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,query,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_root, scale, job, query, key):
     tables = os.path.join(data_root, scale)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_seconds
-from tidemark.operators.resample import gap_fill
 from tidemark.operators.selection import as_utc
 
 GROUP = ["group_id"]
@@ -203,17 +202,20 @@ def anomaly_clean(
 
     ``score = |value - median| / (1.4826 * MAD)`` within (group, local hour);
     rows scoring above ``threshold`` are anomalies unless their bucket lies in
-    a match window.  Anomalies are set null and the grid is filled again by
-    linear interpolation from the remaining values.
+    a match window.  Anomalies are set null and refilled by linear
+    interpolation between the nearest remaining values (edges copy them).
+
+    Medians are window aggregates over (group, hour), so no aggregate is
+    joined back.  Spared buckets come from the match schedule, a set bounded
+    by the schedule rather than the samples, and are broadcast.  The refill
+    uses two running frames (forward and backward), linear in the grid.
     """
     keys = list(keys)
+    by_hour = Window.partitionBy(*keys, "hod")
     rows = grid.select(*keys, "bucket", "value").withColumn("hod", F.hour(F.from_utc_timestamp("bucket", zone)))
-    med = rows.groupBy(*keys, "hod").agg(F.median("value").alias("m"))
-    rows = rows.join(med, [*keys, "hod"])
-    dev = F.abs(F.col("value") - F.col("m"))
-    mad = rows.groupBy(*keys, "hod").agg(F.median(dev).alias("mad"))
-    rows = rows.join(mad, [*keys, "hod"])
-    score = F.when((F.col("mad") != 0) & F.col("value").isNotNull(), dev / (F.lit(1.4826) * F.col("mad")))
+    rows = rows.withColumn("m", F.median("value").over(by_hour))
+    rows = rows.withColumn("dev", F.abs(F.col("value") - F.col("m"))).withColumn("mad", F.median("dev").over(by_hour))
+    score = F.when((F.col("mad") != 0) & F.col("value").isNotNull(), F.col("dev") / (F.lit(1.4826) * F.col("mad")))
     rows = rows.withColumn("score", score)
 
     step_us = step_seconds * 1_000_000
@@ -228,9 +230,23 @@ def anomaly_clean(
         .distinct()
         .select(F.timestamp_micros("b_us").alias("bucket"), F.lit(True).alias("spared"))
     )
-    rows = rows.join(spared, "bucket", "left")
+    rows = rows.join(F.broadcast(spared), "bucket", "left")
     is_anomaly = F.coalesce(F.col("score") > F.lit(threshold), F.lit(False)) & F.col("spared").isNull()
     rows = rows.withColumn("is_anomaly", is_anomaly)
-    kept = rows.select(*keys, "bucket", F.when(~F.col("is_anomaly"), F.col("value")).alias("value"))
-    refilled = gap_fill(kept, step_seconds, keys).select(*keys, "bucket", F.col("value").alias("clean_value"))
-    return rows.join(refilled, [*keys, "bucket"]).select(*keys, "bucket", "value", "score", "is_anomaly", "clean_value")
+
+    b_us = F.unix_micros("bucket")
+    kept = F.when(~F.col("is_anomaly") & F.col("value").isNotNull(), F.struct(b_us.alias("b"), F.col("value").alias("v")))
+    forward = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = Window.partitionBy(*keys).orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = rows.withColumn("prev", F.last(kept, ignorenulls=True).over(forward))
+    rows = rows.withColumn("next", F.last(kept, ignorenulls=True).over(backward))
+    pb, pv, nb, nv = F.col("prev.b"), F.col("prev.v"), F.col("next.b"), F.col("next.v")
+    clean = (
+        F.when(pv.isNull(), nv)
+        .when(nv.isNull(), pv)
+        .when(nb == pb, pv)
+        .otherwise(pv + (nv - pv) * (b_us - pb) / (nb - pb))
+    )
+    return rows.select(*keys, "bucket", "value", "score", "is_anomaly", clean.alias("clean_value"))

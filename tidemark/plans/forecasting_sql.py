@@ -305,3 +305,40 @@ SELECT job, instance, metric, labels_key,
        CASE WHEN bool_or(isnan(value)) THEN 'NaN'::DOUBLE ELSE max(value) END AS value, max(pushed_at) AS pushed_at
 FROM state GROUP BY ALL
 """
+
+ANOMALY_CLEAN_SQL = f"""
+WITH {TRAFFIC_CTE}, {EVENTS_CTE},
+h AS (
+  SELECT group_id, b, value, hour(make_timestamp(b) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Seoul') AS hod FROM tseries
+),
+m1 AS (SELECT *, median(value) OVER (PARTITION BY group_id, hod) AS m FROM h),
+m2 AS (SELECT *, abs(value - m) AS dev FROM m1),
+m3 AS (SELECT *, median(dev) OVER (PARTITION BY group_id, hod) AS mad FROM m2),
+wins AS (
+  SELECT match_id, epoch_us(min(ts) FILTER (WHERE event = 'match_start')) - 900000000 AS ws,
+         epoch_us(max(ts) FILTER (WHERE event = 'match_end')) + 1800000000 AS we
+  FROM events GROUP BY match_id
+),
+scored AS (
+  SELECT m3.*, CASE WHEN mad <> 0 AND value IS NOT NULL THEN dev / (1.4826 * mad) END AS score,
+         EXISTS (SELECT 1 FROM wins WHERE m3.b BETWEEN wins.ws AND wins.we) AS spared
+  FROM m3
+),
+flagged AS (
+  SELECT *, coalesce(score > 5.0, false) AND NOT spared AS is_anomaly FROM scored
+),
+kept AS (SELECT *, CASE WHEN NOT is_anomaly AND value IS NOT NULL THEN value END AS kv FROM flagged),
+nb AS (
+  SELECT *,
+         max(CASE WHEN kv IS NOT NULL THEN b END) OVER (PARTITION BY group_id ORDER BY b
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pb,
+         min(CASE WHEN kv IS NOT NULL THEN b END) OVER (PARTITION BY group_id ORDER BY b
+             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS qb
+  FROM kept
+)
+SELECT n.group_id, make_timestamp(n.b) AS bucket, n.value, n.score, n.is_anomaly,
+       CASE WHEN p.kv IS NULL THEN q.kv WHEN q.kv IS NULL THEN p.kv WHEN n.qb = n.pb THEN p.kv
+            ELSE p.kv + (q.kv - p.kv) * (n.b - n.pb) / (n.qb - n.pb) END AS clean_value
+FROM nb n LEFT JOIN kept p ON p.group_id = n.group_id AND p.b = n.pb
+LEFT JOIN kept q ON q.group_id = n.group_id AND q.b = n.qb
+"""
