@@ -36,8 +36,19 @@ def backfill_buckets(stored: DataFrame, raw: DataFrame, since: dt.datetime, step
     recomputed = affected.groupBy("group_id", "bucket").agg(
         F.avg("value").alias("value"), F.count("value").alias("n_values")
     )
-    kept = stored.select("group_id", "bucket", "value", "n_values").join(touched, ["group_id", "bucket"], "left_anti")
-    return kept.unionByName(recomputed)
+    stored = stored.select("group_id", "bucket", "value", "n_values")
+    kept = stored.join(touched, ["group_id", "bucket"], "left_anti")
+    # A mean recomputed from the same samples can differ in the last binary digit, since floating-point
+    # sums depend on the order partial sums meet; keeping the stored mean then makes reruns byte-stable.
+    old = stored.select("group_id", "bucket", F.col("value").alias("old_v"), F.col("n_values").alias("old_n"))
+    same = (F.col("old_n") == F.col("n_values")) & (
+        (F.col("old_v").isNull() & F.col("value").isNull())
+        | (F.abs(F.col("old_v") - F.col("value")) <= F.lit(1e-12) * F.greatest(F.abs("old_v"), F.abs("value")))
+    )
+    merged = recomputed.join(old, ["group_id", "bucket"], "left").select(
+        "group_id", "bucket", F.when(same, F.col("old_v")).otherwise(F.col("value")).alias("value"), "n_values"
+    )
+    return kept.unionByName(merged)
 
 
 def write_bucket_table(buckets: DataFrame, path: str) -> None:

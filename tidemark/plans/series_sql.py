@@ -331,7 +331,7 @@ def _wq(seg: str, q: float) -> str:
 
 def _units(x: str) -> str:
     return (
-        f"CAST(CASE WHEN resource = 'cpu' THEN greatest(1, floor({x} * 1000.0)) "
+        f"CAST(CASE WHEN {x} IS NULL THEN NULL WHEN resource = 'cpu' THEN greatest(1, floor({x} * 1000.0)) "
         f"ELSE greatest(1, floor({x} / 1048576.0)) END AS BIGINT)"
     )
 
