@@ -31,23 +31,36 @@ def clean_samples(raw: DataFrame) -> DataFrame:
     """One row per distinct ``(series_id, ts)``; resends are resolved deterministically.
 
     The latest ``received_at`` wins (null counts as earliest); remaining ties
-    keep the greatest value with nulls last.  Exact repeats collapse.  The
-    reduction is a ``max_by`` aggregate, so it combines map-side before the
-    shuffle, and its keys are near-unique, so no hot series lands in one task.
+    keep the greatest value with nulls last.  Exact repeats collapse.
+
+    The series is grouped by ``metric`` and its sorted label entries rather
+    than by the map, so the reduction buffer is fixed-width (a hash aggregate
+    that combines map-side) and filters on metric, labels or time written
+    after this step are pushed below it, down to the Parquet scan.  Keys
+    are near-unique, so no hot series lands in one task.
     """
-    typed = typed_samples(raw)
+    entries = F.array_sort(F.map_entries(clean_labels("labels")))
+    typed = raw.select(
+        "metric",
+        entries.alias("entries"),
+        "ts",
+        parse_number("value").alias("value"),
+        "received_at",
+    )
     order = F.struct(
         F.col("received_at").isNotNull(),
         F.col("received_at"),
         F.col("value").isNotNull(),
         F.col("value"),
     )
-    payload = F.struct("metric", "labels", "value", "received_at")
-    winners = typed.groupBy("series_id", "ts").agg(F.max_by(payload, order).alias("w"))
+    winners = typed.groupBy("metric", "entries", "ts").agg(
+        F.max_by(F.struct("value", "received_at"), order).alias("w")
+    )
+    labels = F.map_from_entries("entries")
     return winners.select(
-        "series_id",
-        F.col("w.metric").alias("metric"),
-        F.col("w.labels").alias("labels"),
+        series_id("metric", labels).alias("series_id"),
+        "metric",
+        labels.alias("labels"),
         "ts",
         F.col("w.value").alias("value"),
         F.col("w.received_at").alias("received_at"),
