@@ -145,3 +145,21 @@ def test_audit_quarantines_bad_documents(spark, folder):
     stored = spark.read.parquet(path)
     assert {r["doc_id"] for r in stored.filter("shelf = 'ok'").collect()} == {1}
     assert {r["doc_id"] for r in stored.filter("shelf = 'quarantine'").collect()} == {2, 3}
+
+
+def test_sizing_text_sections_and_dashes(spark):
+    from tidemark.plans.sizing import REPORT_COLUMNS, sizing_report_text
+
+    cols = ", ".join(f"{c} {'double' if c in ('p99', 'recommended_cores') else 'bigint' if c == 'match_samples' else 'string'}"
+                     for c in REPORT_COLUMNS)
+    rows = [
+        ("api", "worker", "api", "cpu", 0.25, "300m", "500m", "120m", "200m", None, None, "match", 40, None),
+        ("api", "worker", "api", "memory", None, None, None, None, None, None, None, "match", 40, None),
+        ("gone", "system", "", None, None, None, None, None, None, None, None, None, None, "no live container"),
+        ("node", "node", None, "cpu", None, None, None, None, None, 2.6, "4 cores", "match", 12, None),
+    ]
+    text = sizing_report_text(spark.createDataFrame(rows, cols)).orderBy("position").collect()
+    assert [r["report_group"] for r in text] == ["worker", "system", "node", "footer"]
+    assert "request `300m`  limit `500m`" in text[0]["text"] and "peak memory p99 `-`" in text[0]["text"]
+    assert text[1]["text"].endswith("*[gone]* - no live container")
+    assert "`4 cores` (2.6 cores)" in text[2]["text"]

@@ -132,3 +132,93 @@ def sizing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = read_table(spark, tables_dir, "workload_targets")
     inventory = read_table(spark, tables_dir, "node_inventory")
     return sizing_report(targets, load_clean(spark, tables_dir), inventory, now, as_of=inventory_as_of(spark, tables_dir))
+
+
+# Report sections in display order: (report group, heading).
+REPORT_SECTIONS = (("worker", "Worker nodes"), ("system", "System nodes"), (NODE_TARGET, "Spot worker node pool"))
+ADVISORY = "> Advisory only: nothing is applied automatically; review before changing requests or node sizes."
+
+
+def _dash(c):
+    return F.coalesce(F.col(c).cast("string"), F.lit("-"))
+
+
+def sizing_report_text(report: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """The sizing report as chat-style text: one row per report section, in display order.
+
+    Each target becomes one block (or one line with its skip reason); missing
+    values print as ``-``.  Blocks are gathered per section with an ordered
+    ``collect_list``; a section holds the targets of one group, a list sized
+    by the configured targets, not by the data.
+    """
+    pods = report.filter(F.col("target") != NODE_TARGET)
+    per_target = pods.groupBy("target", "report_group").agg(
+        F.max(F.when(F.col("resource") == "cpu", F.struct(*[F.col(c) for c in REPORT_COLUMNS]))).alias("cpu"),
+        F.max(F.when(F.col("resource") == "memory", F.struct(*[F.col(c) for c in REPORT_COLUMNS]))).alias("mem"),
+        F.first("skipped", ignorenulls=True).alias("skipped"),
+    )
+
+    def field(res, name):
+        return F.coalesce(F.col(f"{res}.{name}").cast("string"), F.lit("-"))
+
+    block = F.when(
+        F.col("skipped").isNotNull(), F.format_string("*[%s]* - %s", F.col("target"), F.col("skipped"))
+    ).otherwise(
+        F.concat(
+            F.format_string("*[%s]* `%s segment / %s samples`\n", F.col("target"), field("cpu", "used_segment"),
+                            field("cpu", "match_samples")),
+            F.format_string("  peak CPU p99 `%s` -> request `%s`  limit `%s`\n", field("cpu", "p99"),
+                            field("cpu", "recommended_request"), field("cpu", "recommended_limit")),
+            F.format_string("  off-peak CPU -> request `%s`  limit `%s`\n", field("cpu", "recommended_request_normal"),
+                            field("cpu", "recommended_limit_normal")),
+            F.format_string("  peak memory p99 `%s` -> request `%s`  limit `%s`\n", field("mem", "p99"),
+                            field("mem", "recommended_request"), field("mem", "recommended_limit")),
+            F.format_string("  off-peak memory -> request `%s`  limit `%s`\n",
+                            field("mem", "recommended_request_normal"), field("mem", "recommended_limit_normal")),
+            F.format_string("  autoscaling: size minimum replicas for an off-peak CPU request of `%s` or less",
+                            field("cpu", "recommended_request_normal")),
+        )
+    )
+    pod_blocks = per_target.select("report_group", "target", block.alias("block"))
+    node = report.filter(F.col("target") == NODE_TARGET).select(
+        "report_group",
+        "target",
+        F.when(F.col("skipped").isNotNull(), F.concat(F.lit("  "), F.col("skipped")))
+        .otherwise(
+            F.format_string(
+                "  %s match-hour samples -> recommended instance `%s` (%s cores)",
+                _dash("match_samples"), _dash("recommended_instance"), _dash("recommended_cores"),
+            )
+        )
+        .alias("block"),
+    )
+    blocks = pod_blocks.unionByName(node)
+    sections = blocks.groupBy("report_group").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("target", "block"))), lambda s: s["block"]), "\n")
+        .alias("body")
+    )
+    order = F.lit(len(REPORT_SECTIONS))
+    heading = F.lit(None).cast("string")
+    for i, (group, title) in enumerate(REPORT_SECTIONS):
+        order = F.when(F.col("report_group") == group, F.lit(i)).otherwise(order)
+        heading = F.when(F.col("report_group") == group, F.lit(title)).otherwise(heading)
+    heading = F.coalesce(heading, F.col("report_group"))
+    title = F.lit(f"*Sizing report* (lookback {lookback_days} days)")
+    text = F.concat(F.format_string("*-- %s --*\n", heading), F.col("body"))
+    return sections.select(
+        order.cast("int").alias("position"),
+        "report_group",
+        F.when(order == 0, F.concat(title, F.lit("\n\n"), text)).otherwise(text).alias("text"),
+    ).unionByName(
+        report.sparkSession.createDataFrame([(99, "footer", ADVISORY)], "position int, report_group string, text string")
+    )
+
+
+def write_sizing_text(sections: DataFrame, path: str) -> None:
+    """The whole message as one text file, sections in order (a handful of rows)."""
+    sections.orderBy("position").coalesce(1).select("text").write.mode("overwrite").text(path)
+
+
+def sizing_report_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sizing job rendered as a chat message, one row per section."""
+    return sizing_report_text(sizing_report_job(spark, tables_dir))
