@@ -1,0 +1,153 @@
+"""A Spark data source for range queries against a metrics API.
+
+``spark.read.format("metrics_api")`` fetches each query over a time range at
+a fixed step.  The range is cut into step-aligned slices and every
+(query, slice) pair is one input partition, so a long range or many queries
+are fetched in parallel by the executors, each request bounded in size.
+
+Two transports exist: ``http`` calls a Prometheus-compatible
+``/api/v1/query_range`` endpoint, and ``stored`` answers from a folder of
+stored range responses (the ``range_docs`` table), serving the latest
+successful document of each query, which lets jobs run where no server is
+reachable.
+
+Options: ``queries`` (JSON list of query strings), ``start`` and ``end``
+(epoch seconds), ``step`` (seconds, default 300), ``slice`` (seconds per
+partition, default 6 hours), ``transport`` (``http`` or ``stored``), ``url``
+and ``timeout`` for http, ``path`` for stored.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import math
+import re
+import urllib.parse
+import urllib.request
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "query string, series_pos int, metric map<string,string>, ts timestamp, value double"
+
+
+class RangeSlice(InputPartition):
+    def __init__(self, query: str, start: float, end: float, last: bool):
+        self.query, self.start, self.end, self.last = query, start, end, last
+
+
+_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _finite(text):
+    """A finite decimal number, or None; the same rule as the table readers."""
+    t = str(text).strip()
+    if not _DECIMAL.fullmatch(t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _samples(body: str, query: str, part: RangeSlice) -> Iterator[tuple]:
+    """Rows of one response restricted to the slice ``[start, end)`` (the last slice includes its end)."""
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return
+    if not isinstance(doc, dict) or doc.get("status") != "success":
+        return
+    data = doc.get("data") or {}
+    if data.get("resultType") != "matrix":
+        return
+    for i, series in enumerate(data.get("result") or []):
+        metric = {str(k): str(v) for k, v in (series.get("metric") or {}).items()}
+        for point in series.get("values") or []:
+            if not isinstance(point, list) or len(point) != 2:
+                continue
+            t = _finite(point[0])
+            if t is None or t < part.start or t > part.end or (t == part.end and not part.last):
+                continue
+            ts = _EPOCH + dt.timedelta(microseconds=round(t * 1e6))
+            yield (query, i, metric, ts, _finite(point[1]))
+
+
+class _Http:
+    def __init__(self, options):
+        self.url = options["url"].rstrip("/")
+        self.timeout = float(options.get("timeout", "120"))
+
+    def fetch(self, query, start, end, step):
+        params = urllib.parse.urlencode({"query": query, "start": start, "end": end, "step": step})
+        with urllib.request.urlopen(f"{self.url}/api/v1/query_range?{params}", timeout=self.timeout) as resp:
+            return resp.read().decode("utf-8")
+
+
+class _Stored:
+    def __init__(self, options):
+        self.path = options["path"]
+
+    def fetch(self, query, start, end, step):
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        table = ds.dataset(self.path, format="parquet").to_table(
+            columns=["fetched_at", "body"], filter=pc.field("query") == query
+        )
+        if table.num_rows == 0:
+            return None
+        bodies = table.sort_by([("fetched_at", "descending")]).column("body").to_pylist()
+        for body in bodies:
+            try:
+                doc = json.loads(body)
+            except (TypeError, ValueError):
+                continue
+            if isinstance(doc, dict) and doc.get("status") == "success":
+                return body
+        return None
+
+
+class MetricsApiReader(DataSourceReader):
+    def __init__(self, options):
+        self.options = options
+
+    def partitions(self):
+        o = self.options
+        queries = json.loads(o["queries"])
+        start, end = float(o["start"]), float(o["end"])
+        step = float(o.get("step", "300"))
+        width = max(step, math.floor(float(o.get("slice", "21600")) / step) * step)
+        parts = []
+        for q in queries:
+            s = start
+            while s <= end:
+                e = min(s + width, end)
+                parts.append(RangeSlice(q, s, e, e >= end))
+                if e >= end:
+                    break
+                s = e
+        return parts
+
+    def read(self, partition: RangeSlice):
+        o = self.options
+        transport = _Http(o) if o.get("transport", "http") == "http" else _Stored(o)
+        body = transport.fetch(partition.query, partition.start, partition.end, float(o.get("step", "300")))
+        if body is not None:
+            yield from _samples(body, partition.query, partition)
+
+
+class MetricsApiDataSource(DataSource):
+    @classmethod
+    def name(cls):
+        return "metrics_api"
+
+    def schema(self):
+        return SCHEMA
+
+    def reader(self, schema):
+        return MetricsApiReader(self.options)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(MetricsApiDataSource)
