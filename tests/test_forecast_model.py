@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import lag_features
-from tidemark.operators.forecast import N_PARAMS, forecast_fit, forecast_predict, predict_numpy
+from tidemark.operators.forecast import N_PARAMS, forecast_fit, forecast_predict, forecast_predict_grid, predict_numpy
 
 STEP = 300
 START = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -81,3 +81,14 @@ def test_groups_without_enough_rows_get_no_model(spark):
     pdf = planted(n_days=1).head(40)
     grid = spark.createDataFrame(pdf, "group_id string, bucket timestamp, value double, is_filled boolean")
     assert forecast_fit(grid, val_days=0.0).count() == 0
+
+
+def test_grid_scoring_equals_lag_scoring(spark):
+    pdf = planted(n_days=3)
+    grid = spark.createDataFrame(pdf, "group_id string, bucket timestamp, value double, is_filled boolean")
+    models = forecast_fit(grid, val_days=1.0)
+    a = forecast_predict(lag_features(grid), models).toPandas().sort_values(["origin_ts", "step"]).reset_index(drop=True)
+    b = forecast_predict_grid(grid, models).toPandas().sort_values(["origin_ts", "step"]).reset_index(drop=True)
+    assert len(a) == len(b) == (3 * 288 - 35) * 12
+    assert (a["target_ts"] == b["target_ts"]).all()
+    np.testing.assert_allclose(a["yhat"].to_numpy(), b["yhat"].to_numpy(), rtol=1e-9, atol=1e-9)

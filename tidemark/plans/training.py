@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import N_FORECASTS, N_LAGS, MIN_VALIDATE, history_gate, holdout_split, lag_features
-from tidemark.operators.forecast import forecast_fit, forecast_predict
+from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
 from tidemark.operators.gauges import push_rows, signal_gauges
 from tidemark.operators.selection import as_utc, calendar_bounds
 from tidemark.operators.signals import error_metrics, scale_signals
@@ -214,7 +214,7 @@ def forecast_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
     grid = _reliable(traffic_window_grid(load_clean(spark, tables_dir), start, end))
-    return forecast_predict(lag_features(grid), forecast_fit(grid))
+    return forecast_predict_grid(grid, _reliable(forecast_fit(grid)))
 
 
 def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
