@@ -2,6 +2,7 @@
 
 from tidemark.functions.columns import (
     bucket_start,
+    clean_entries,
     clean_labels,
     epoch_seconds,
     from_micros,
@@ -18,6 +19,7 @@ from tidemark.functions.columns import (
 
 __all__ = [
     "bucket_start",
+    "clean_entries",
     "clean_labels",
     "epoch_seconds",
     "from_micros",

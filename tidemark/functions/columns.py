@@ -49,14 +49,21 @@ def series_id(metric: Column | str, labels: Column | str) -> Column:
     """``metric{k="v",...}`` over the label entries sorted by key (byte order).
 
     ``labels`` must already be cleaned; keys are unique in a map, so sorting
-    the entry structs sorts by key.
+    the entry structs sorts by key.  ``sort_array`` is used rather than
+    ``array_sort``, whose comparator form is interpreted and slower.
     """
-    return F.concat(_col(metric), _entries_text(F.array_sort(F.map_entries(_col(labels))), escape=False))
+    return F.concat(_col(metric), _entries_text(F.sort_array(F.map_entries(_col(labels))), escape=False))
 
 
 def labels_key(labels: Column | str, escape: bool = True) -> Column:
     """``{k="v",...}`` over all entries of a map, sorted by key, values escaped."""
-    return _entries_text(F.array_sort(F.map_entries(_col(labels))), escape=escape)
+    return _entries_text(F.sort_array(F.map_entries(_col(labels))), escape=escape)
+
+
+def clean_entries(labels: Column | str) -> Column:
+    """Label entries with a non-empty value, sorted by key (byte order)."""
+    entries = F.map_entries(_col(labels))
+    return F.sort_array(F.filter(entries, lambda e: e["value"].isNotNull() & (e["value"] != F.lit(""))))
 
 
 def label_or_empty(labels: Column | str, key: str) -> Column:

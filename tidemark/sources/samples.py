@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import clean_labels, parse_number, series_id
+from tidemark.functions import clean_entries, clean_labels, parse_number, series_id
 
 CLEAN_COLUMNS = ["series_id", "metric", "labels", "ts", "value", "received_at"]
 
@@ -39,7 +39,7 @@ def clean_samples(raw: DataFrame) -> DataFrame:
     after this step are pushed below it, down to the Parquet scan.  Keys
     are near-unique, so no hot series lands in one task.
     """
-    entries = F.array_sort(F.map_entries(clean_labels("labels")))
+    entries = clean_entries("labels")
     typed = raw.select(
         "metric",
         entries.alias("entries"),
@@ -53,7 +53,8 @@ def clean_samples(raw: DataFrame) -> DataFrame:
         F.col("value").isNotNull(),
         F.col("value"),
     )
-    winners = typed.groupBy("metric", "entries", "ts").agg(
+    # ts first: the sort behind this aggregate then compares label arrays only for real repeats
+    winners = typed.groupBy("ts", "metric", "entries").agg(
         F.max_by(F.struct("value", "received_at"), order).alias("w")
     )
     labels = F.map_from_entries("entries")
