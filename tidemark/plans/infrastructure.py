@@ -122,3 +122,11 @@ def container_discovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     (targets,) = _tables(spark, tables_dir, "workload_targets")
     _, now = sample_span(spark, tables_dir, [CPU_METRIC])
     return container_discovery(targets, load_clean(spark, tables_dir), now)
+
+
+def label_join_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker instances claimed by more than one running node, which the label join must skip."""
+    from tidemark.operators.nodes import label_join_conflicts
+
+    (inventory,) = _tables(spark, tables_dir, "node_inventory")
+    return label_join_conflicts(inventory, inventory_as_of(spark, tables_dir))

@@ -230,3 +230,19 @@ def prediction_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "models")
     training_report(clean, now, path).count()
     return prediction_report(clean, read_models(spark, path), now)
+
+
+def model_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every traffic series with its latest stored model, or an error naming the missing model.
+
+    Models are trained for the latest day only on series with enough rows;
+    series that never got one are reported, not dropped.
+    """
+    now = _now(spark, tables_dir)
+    clean = load_clean(spark, tables_dir)
+    start, end = calendar_bounds(now, ZONE, 30)
+    grid = traffic_window_grid(clean, start, end)
+    path = scratch_path(spark, "models")
+    write_models(forecast_fit(grid), path, local_date(now))
+    resolved = resolve_models(read_models(spark, path), grid.select("group_id").distinct())
+    return resolved.select("group_id", "train_date", "n_train", "error")
