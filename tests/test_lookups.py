@@ -1,0 +1,50 @@
+"""Broadcast hints are given only to join sides whose row count is proven small."""
+
+from tidemark.operators.lookups import small_side
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_small_side_is_broadcast(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(3).withColumnRenamed("id", "k")
+        joined = big.join(small_side(small, max_rows=3), "k")
+        assert "BroadcastHashJoin" in _plan(joined, capsys)
+        assert joined.count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_side_over_the_bound_is_shuffled(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        side = spark.range(4).withColumnRenamed("id", "k")
+        joined = big.join(small_side(side, max_rows=3), "k")
+        plan = _plan(joined, capsys)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert joined.count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_bound_table_decides_for_a_derived_side(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        configured = spark.range(10).withColumnRenamed("id", "k")
+        derived = configured.filter("k < 2")
+        assert "BroadcastHashJoin" not in _plan(big.join(small_side(derived, 5, bound=configured), "k"), capsys)
+        assert "BroadcastHashJoin" in _plan(big.join(small_side(derived, 10, bound=configured), "k"), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_seconds
+from tidemark.operators.lookups import small_side
 from tidemark.operators.selection import as_utc
 
 GROUP = ["group_id"]
@@ -207,7 +208,8 @@ def anomaly_clean(
 
     Medians are window aggregates over (group, hour), so no aggregate is
     joined back.  Spared buckets come from the match schedule, a set bounded
-    by the schedule rather than the samples, and are broadcast.  The refill
+    by the schedule rather than the samples, and are broadcast once their
+    size is proven.  The refill
     uses two running frames (forward and backward), linear in the grid.
     """
     keys = list(keys)
@@ -230,7 +232,7 @@ def anomaly_clean(
         .distinct()
         .select(F.timestamp_micros("b_us").alias("bucket"), F.lit(True).alias("spared"))
     )
-    rows = rows.join(F.broadcast(spared), "bucket", "left")
+    rows = rows.join(small_side(spared), "bucket", "left")
     is_anomaly = F.coalesce(F.col("score") > F.lit(threshold), F.lit(False)) & F.col("spared").isNull()
     rows = rows.withColumn("is_anomaly", is_anomaly)
 

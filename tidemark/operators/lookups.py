@@ -1,0 +1,26 @@
+"""Broadcast hints that are given only after a side's size is proven."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is broadcast on a hint.  Lookup sides here
+# are a few narrow columns, so this stays well under executor memory.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The proof is a count of at most ``max_rows + 1`` rows of ``bound``, which
+    defaults to ``df`` itself; a side derived from a small table with at most
+    one row per row of it can name that table instead, so the derivation is
+    not run twice.  A side over the bound is returned without a hint: the join
+    then shuffles both sides, and adaptive execution may still switch it to a
+    broadcast from the sizes it measures at run time.
+    """
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import bucket_start
+from tidemark.operators.lookups import small_side
 from tidemark.operators.resample import resample_mean
 from tidemark.operators.selection import as_utc
 from tidemark.session import checkpoint_dir
@@ -79,7 +80,7 @@ def upsert_backfill(spark: SparkSession, path: str, raw: DataFrame, since: dt.da
     clean = clean_samples(raw)
     dates = touched_buckets(clean, since).select(F.to_date("bucket").alias("date")).distinct()
     merged = backfill_buckets(stored, raw, since).withColumn("date", F.to_date("bucket"))
-    merged = merged.join(F.broadcast(dates), "date", "left_semi").drop("date")
+    merged = merged.join(small_side(dates), "date", "left_semi").drop("date")
     write_bucket_table(merged.checkpoint(eager=True), path)
     return read_bucket_table(spark, path)
 

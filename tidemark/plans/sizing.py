@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.lookups import small_side
 from tidemark.operators.nodes import container_discovery, pool_cpu
 from tidemark.operators.resample import bucket_mean, gap_fill
 from tidemark.operators.segments import NODE_QUANTILES, segment_tag, segmented_quantiles
@@ -50,15 +51,16 @@ def sizing_report(
 
     A target with no live container or no data in the window gets a single
     row with ``resource`` null and a ``skipped`` reason; the others go on.
-    Targets are a small fixed list, so they are broadcast into the join with
-    the per-workload sums.
+    Targets are a small configured list with at most one discovered
+    container each, so the discovered side is broadcast into the join with
+    the per-workload sums once the target count is proven small.
     """
     start, end = calendar_bounds(now, zone, lookback_days)
     window = clean.filter(F.col("ts").between(F.lit(start), F.lit(end)))
     found = container_discovery(targets, clean, now)
     sums = workload_sums(window, start, end).filter(F.col("resource").isin("cpu", "memory"))
     keyed = sums.join(
-        F.broadcast(found.filter(F.col("container") != "").withColumnRenamed("container", "workload")),
+        small_side(found.filter(F.col("container") != "").withColumnRenamed("container", "workload"), bound=targets),
         ["namespace", "workload"],
     ).select(F.col("label").alias("target"), "resource", "ts", "value")
     grid = gap_fill(bucket_mean(keyed, ["target", "resource"]), keys=["target", "resource"])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.lookups import small_side
+from tidemark.session import configure
 from tidemark.sources.samples import CLEAN_COLUMNS, clean_samples, typed_samples
 from tidemark.sources.tables import SCHEMAS
-from tidemark.session import configure
 
 CLEAN_TABLE_SCHEMA = (
     "series_id string, labels map<string,string>, ts timestamp, value double, received_at timestamp, "
@@ -89,7 +90,7 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     touched = incoming.select("metric", F.to_date("ts").alias("date")).distinct()
     if _table_exists(spark, table_path):
         existing = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-        existing = existing.join(F.broadcast(touched), ["metric", "date"], "left_semi").select(
+        existing = existing.join(small_side(touched), ["metric", "date"], "left_semi").select(
             "metric", "labels", "ts", F.col("value").cast("string").alias("value"), "received_at"
         )
         combined = existing.unionByName(
