@@ -48,3 +48,22 @@ def test_bound_table_decides_for_a_derived_side(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_next_price_time_matches_a_plain_lead(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.pricing import with_next_price_time
+
+    t0 = dt.datetime(2026, 7, 1, 22, tzinfo=dt.timezone.utc)
+    hours = {("m5.large", "a"): [0, 1, 3, 30, 31, 100], ("m5.large", "b"): [5], ("c5.xlarge", "a"): [2, 50, 51]}
+    rows = [(t, z, t0 + dt.timedelta(hours=h), float(h)) for (t, z), hs in hours.items() for h in hs]
+    prices = spark.createDataFrame(rows, "instance_type string, zone string, ts timestamp, price_usd double")
+    w = Window.partitionBy("instance_type", "zone").orderBy("ts")
+    expected = prices.withColumn("next_ts", F.lead("ts").over(w))
+    got = with_next_price_time(prices)
+    assert got.columns == expected.columns
+    assert sorted(got.collect()) == sorted(expected.collect())

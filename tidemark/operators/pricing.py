@@ -68,6 +68,26 @@ def spot_price_export(nodes: DataFrame, history: DataFrame, catalog: DataFrame,
     )
 
 
+def with_next_price_time(prices: DataFrame) -> DataFrame:
+    """Each price row with ``next_ts``, the time of the next price of its (type, zone), or null.
+
+    The ordered window runs per (type, zone, UTC day), so a type and zone with
+    a large share of the history is spread over many tasks.  The last price of
+    a day takes the first price time of the next day that has one, from a
+    table of one row per (type, zone, day).
+    """
+    keys = ["instance_type", "zone"]
+    day = F.floor(F.unix_micros("ts") / F.lit(DAY_US)).cast("long")
+    rows = prices.withColumn("day", day)
+    in_day = rows.withColumn("next_in_day", F.lead("ts").over(Window.partitionBy(*keys, "day").orderBy("ts")))
+    firsts = rows.groupBy(*keys, "day").agg(F.min("ts").alias("first_ts"))
+    later = firsts.select(
+        *keys, "day", F.lead("first_ts").over(Window.partitionBy(*keys).orderBy("day")).alias("next_day_first")
+    )
+    out = in_day.join(later, [*keys, "day"], "left")
+    return out.select(*prices.columns, F.coalesce("next_in_day", "next_day_first").alias("next_ts"))
+
+
 def merged_usage(usage: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Usage intervals clipped to ``[start, end]``, repeats collapsed and overlaps merged per node."""
     start, end = as_utc(start), as_utc(end)
@@ -119,8 +139,7 @@ def spot_savings(
     )
     used = runs.groupBy("node_name").agg((F.sum(F.col("e") - F.col("s")) / F.lit(3.6e9)).alias("used_hours"))
 
-    w = Window.partitionBy("instance_type", "zone").orderBy("ts")
-    prices = usable_spot_prices(history).withColumn("next_ts", F.lead("ts").over(w))
+    prices = with_next_price_time(usable_spot_prices(history))
     prices = prices.select(
         "instance_type",
         "zone",
