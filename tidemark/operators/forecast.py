@@ -76,15 +76,23 @@ def _huber_ridge(x: np.ndarray, y: np.ndarray, w: np.ndarray, penalty: np.ndarra
     return coef if y.ndim > 1 else coef[:, 0]
 
 
-def _fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+MODEL_COLUMNS = ["group_id", "n_train", "mean", "sd", "t_min_s", "t_max_s", "params"]
+FIT_SCHEMA = "group_id string, n_train bigint, mean double, sd double, t_min_s double, t_max_s double, params array<double>"
+
+
+def fit_base(pdf: pd.DataFrame) -> dict | None:
+    """Trend and seasonality of one series' training rows, and the standardized residual they leave.
+
+    Returns ``None`` when the series has fewer than 48 (valued) rows.  Missing
+    values leave a residual of 0 and are marked in ``ok``.
+    """
     pdf = pdf.sort_values("bucket_s")
     y = pdf["value"].to_numpy(dtype=float)
     ok = ~np.isnan(y)
     n = len(pdf)
-    group = pdf["group_id"].iloc[0]
-    mean, sd = float(pdf["mean"].iloc[0]), float(pdf["sd"].iloc[0])
     if n < MIN_TRAIN_ROWS or ok.sum() < MIN_TRAIN_ROWS:
-        return pd.DataFrame(columns=["group_id", "n_train", "mean", "sd", "t_min_s", "t_max_s", "params"])
+        return None
+    mean, sd = float(pdf["mean"].iloc[0]), float(pdf["sd"].iloc[0])
     w = pdf["weight"].to_numpy(dtype=float)
     u = pdf["u"].to_numpy(dtype=float)
     hinges = np.stack(pdf["hinges"].to_numpy())
@@ -100,35 +108,60 @@ def _fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
     xs = trend[:, None] * fourier
     beta_s = _huber_ridge(xs[ok] / sd, (y[ok] - trend[ok]) / sd, w[ok], np.full(N_SEASONAL, SEASONAL_PENALTY))
     base = trend * (1.0 + fourier @ beta_s)
-
-    e = np.where(ok, (y - base) / sd, 0.0)
+    return {
+        "group_id": pdf["group_id"].iloc[0],
+        "n": n,
+        "mean": mean,
+        "sd": sd,
+        "t_min_s": float(pdf["t_min_s"].iloc[0]),
+        "t_max_s": float(pdf["t_max_s"].iloc[0]),
+        "base_params": np.concatenate([beta_t, beta_s]),
+        "resid": np.where(ok, (y - base) / sd, 0.0),
+        "ok": ok,
+        "weight": w,
+    }
+
+
+def ar_windows(resid: np.ndarray, ok: np.ndarray, weight: np.ndarray):
+    """Every origin's 36 lagged residuals, its 12 target residuals, which targets exist and their weights."""
+    n = len(resid)
     origins = np.arange(N_LAGS - 1, n - 1)
-    ar = np.zeros((N_FORECASTS, N_LAGS))
-    if len(origins):
-        lag_idx = origins[:, None] + np.arange(-(N_LAGS - 1), 1)[None, :]
-        x_ar = e[lag_idx]
-        tgt_idx = origins[:, None] + np.arange(1, N_FORECASTS + 1)[None, :]
-        valid = tgt_idx < n
-        y_ar = np.where(valid, e[np.minimum(tgt_idx, n - 1)], 0.0)
-        for h in range(N_FORECASTS):
-            rows = valid[:, h] & ok[np.minimum(tgt_idx[:, h], n - 1)]
-            if rows.sum() >= 2:
-                wts = w[tgt_idx[rows, h]]
-                ar[h] = _huber_ridge(x_ar[rows], y_ar[rows, h], wts, np.full(N_LAGS, AR_PENALTY))
-    params = np.concatenate([beta_t, beta_s, ar.ravel()])
+    lag_idx = origins[:, None] + np.arange(-(N_LAGS - 1), 1)[None, :]
+    tgt_idx = origins[:, None] + np.arange(1, N_FORECASTS + 1)[None, :]
+    valid = tgt_idx < n
+    safe = np.minimum(tgt_idx, n - 1)
+    targets = np.where(valid, resid[safe], 0.0)
+    present = valid & ok[safe]
+    return resid[lag_idx], targets, present, weight[safe]
+
+
+def model_row(base: dict, params: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "group_id": [group],
-            "n_train": [int(n)],
-            "mean": [mean],
-            "sd": [sd],
-            "t_min_s": [float(pdf["t_min_s"].iloc[0])],
-            "t_max_s": [float(pdf["t_max_s"].iloc[0])],
+            "group_id": [base["group_id"]],
+            "n_train": [int(base["n"])],
+            "mean": [base["mean"]],
+            "sd": [base["sd"]],
+            "t_min_s": [base["t_min_s"]],
+            "t_max_s": [base["t_max_s"]],
             "params": [params.tolist()],
         }
     )
 
 
+def _fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+    base = fit_base(pdf)
+    if base is None:
+        return pd.DataFrame(columns=MODEL_COLUMNS)
+    ar = np.zeros((N_FORECASTS, N_LAGS))
+    x_ar, y_ar, present, w_ar = ar_windows(base["resid"], base["ok"], base["weight"])
+    for h in range(N_FORECASTS):
+        rows = present[:, h]
+        if rows.sum() >= 2:
+            ar[h] = _huber_ridge(x_ar[rows], y_ar[rows, h], w_ar[rows, h], np.full(N_LAGS, AR_PENALTY))
+    return model_row(base, np.concatenate([base["base_params"], ar.ravel()]))
+
+
 def training_features(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
     """Train rows of a grid with every model input: z-score statistics, trend basis, seasonality, weight."""
     split = standardize(trend_features(holdout_split(grid, val_days)))
@@ -136,13 +169,9 @@ def training_features(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
     return seasonal_features(train)
 
 
-def forecast_fit(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
-    """One model row per series with at least 48 training rows.
-
-    ``params`` holds 22 trend, 18 seasonal and 12 × 36 autoregressive
-    coefficients in that order.
-    """
-    feats = training_features(grid, val_days).select(
+def fit_inputs(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
+    """The columns the per-series fit reads, times as epoch seconds."""
+    return training_features(grid, val_days).select(
         "group_id",
         (F.unix_micros("bucket") / 1e6).alias("bucket_s"),
         "value",
@@ -156,8 +185,10 @@ def forecast_fit(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
         "weekly",
         "weight",
     )
-    schema = "group_id string, n_train bigint, mean double, sd double, t_min_s double, t_max_s double, params array<double>"
-    fitted = feats.groupBy("group_id").applyInPandas(_fit_one, schema)
+
+
+def model_table(fitted: DataFrame) -> DataFrame:
+    """Per-series fit output in the model table's columns."""
     return fitted.select(
         "group_id",
         "n_train",
@@ -169,6 +200,15 @@ def forecast_fit(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
     )
 
 
+def forecast_fit(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
+    """One model row per series with at least 48 training rows.
+
+    ``params`` holds 22 trend, 18 seasonal and 12 × 36 autoregressive
+    coefficients in that order.
+    """
+    return model_table(fit_inputs(grid, val_days).groupBy("group_id").applyInPandas(_fit_one, FIT_SCHEMA))
+
+
 def _base_at(seconds, p, mean, sd, t_min_s, t_max_s):
     """``T(t) * (1 + S(t))`` from stored parameters, as a column expression of epoch seconds."""
     span = t_max_s - t_min_s
@@ -229,6 +269,23 @@ def forecast_predict(lags: DataFrame, models: DataFrame, step_seconds: int = 300
     )
 
 
+def base_numpy(seconds: np.ndarray, params: np.ndarray, mean: float, sd: float, t0: float, t1: float) -> np.ndarray:
+    """``T(t) * (1 + S(t))`` for an array of epoch seconds (any shape)."""
+    s = np.asarray(seconds, dtype=float)
+    u = np.zeros_like(s) if t1 == t0 else (s - t0) / (t1 - t0)
+    js = np.arange(1, N_CHANGEPOINTS + 1)
+    hinge = np.maximum(0.0, u[..., None] - CHANGEPOINT_RANGE * js / (N_CHANGEPOINTS + 1)) @ params[2:N_TREND]
+    trend = mean + sd * (params[0] + params[1] * u + hinge)
+    season = np.zeros_like(s)
+    pos = N_TREND
+    for period, order in ((DAY_SECONDS, DAILY_ORDER), (WEEK_SECONDS, WEEKLY_ORDER)):
+        for k in range(1, order + 1):
+            a = 2.0 * math.pi * k * s / period
+            season = season + params[pos] * np.sin(a) + params[pos + 1] * np.cos(a)
+            pos += 2
+    return trend * (1.0 + season)
+
+
 def predict_numpy(lags: np.ndarray, origin_s: float, params: np.ndarray, mean: float, sd: float, t0: float, t1: float,
                   step_seconds: int = 300) -> np.ndarray:
     """The same prediction for one origin in NumPy, used to check the Spark expression."""

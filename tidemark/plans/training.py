@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.features import N_FORECASTS, N_LAGS, MIN_VALIDATE, history_gate, holdout_split, lag_features
 from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
 from tidemark.operators.gauges import push_rows, signal_gauges
+from tidemark.operators.hidden_ar import forecast_fit_hidden, forecast_predict_hidden
 from tidemark.operators.selection import as_utc, calendar_bounds
 from tidemark.operators.signals import error_metrics, scale_signals
 from tidemark.plans.defaults import load_clean, sample_span
@@ -217,6 +218,21 @@ def forecast_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_predict_grid(grid, _reliable(forecast_fit(grid)))
 
 
+def fit_hidden_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One traffic model per series with the hidden-layer autoregression, on the 30 local days before the latest sample."""
+    now = _now(spark, tables_dir)
+    start, end = calendar_bounds(now, ZONE, 30)
+    return forecast_fit_hidden(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+
+
+def forecast_predict_hidden_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-step forecasts from every origin of every traffic series with freshly fitted hidden-layer models."""
+    now = _now(spark, tables_dir)
+    start, end = calendar_bounds(now, ZONE, 30)
+    grid = _reliable(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    return forecast_predict_hidden(grid, _reliable(forecast_fit_hidden(grid)))
+
+
 def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily training job at the latest sample time, models stored in a fresh table."""
     now = _now(spark, tables_dir)
