@@ -89,17 +89,25 @@ def with_next_price_time(prices: DataFrame) -> DataFrame:
 
 
 def merged_usage(usage: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Usage intervals clipped to ``[start, end]``, repeats collapsed and overlaps merged per node."""
+    """Usage intervals clipped to ``[start, end]``, cut at UTC midnights, repeats collapsed and overlaps merged.
+
+    One row per (node, day, run): the union of a node's usage within each UTC
+    day as disjoint ``[s, e)`` microsecond intervals.  Cutting before merging
+    gives the same union (day pieces of different days never overlap) and
+    lets the ordered window run per (node, day), so a node with very many
+    intervals is spread over many tasks.
+    """
     start, end = as_utc(start), as_utc(end)
     rows = usage.distinct().filter(F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("started_at")))
     s = F.greatest(F.unix_micros("started_at"), F.lit(int(start.timestamp() * 1e6)))
     e = F.least(F.unix_micros(F.coalesce("ended_at", F.lit(end))), F.lit(int(end.timestamp() * 1e6)))
     rows = rows.select("node_name", s.alias("s"), e.alias("e")).filter(F.col("e") > F.col("s"))
-    w = Window.partitionBy("node_name").orderBy("s", "e")
+    rows = _day_pieces(rows, "s", "e")
+    w = Window.partitionBy("node_name", "day").orderBy("s", "e")
     reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("starts_run", reach.isNull() | (F.col("s") > reach))
     rows = rows.withColumn("run", F.sum(F.col("starts_run").cast("int")).over(w))
-    return rows.groupBy("node_name", "run").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    return rows.groupBy("node_name", "day", "run").agg(F.min("s").alias("s"), F.max("e").alias("e"))
 
 
 def _day_pieces(df: DataFrame, s: str, e: str) -> DataFrame:
@@ -151,7 +159,7 @@ def spot_savings(
         F.col("ondemand_usd").isNotNull()
     )
 
-    pieces = _day_pieces(runs.join(kinds, "node_name", "left"), "s", "e")
+    pieces = runs.join(kinds, "node_name", "left")
     price_pieces = _day_pieces(prices, "ps", "pe")
     pairs = pieces.join(price_pieces, ["instance_type", "zone", "day"]).filter(
         (F.col("ps") < F.col("e")) & (F.col("pe") > F.col("s"))
