@@ -20,6 +20,22 @@ from tidemark.session import checkpoint_dir, scratch_path
 from tidemark.sinks.models import latest_models, read_models, resolve_models, write_models
 
 ZONE = "Asia/Seoul"
+# Autoregressive heads of the traffic model: 12 linear maps, or the hidden-layer network.
+MODELS = ("linear", "hidden")
+
+
+def fit_models(grid: DataFrame, val_days: float, model: str = "linear") -> DataFrame:
+    """Model table rows for every series of ``grid`` with the chosen autoregressive head."""
+    if model not in MODELS:
+        raise ValueError(f"model must be one of {MODELS}, not {model!r}")
+    return forecast_fit_hidden(grid, val_days) if model == "hidden" else forecast_fit(grid, val_days)
+
+
+def score_grid(grid: DataFrame, models: DataFrame, model: str = "linear") -> DataFrame:
+    """Twelve-step forecasts from every origin of a gap-free grid with the chosen head."""
+    if model not in MODELS:
+        raise ValueError(f"model must be one of {MODELS}, not {model!r}")
+    return forecast_predict_hidden(grid, models) if model == "hidden" else forecast_predict_grid(grid, models)
 
 
 def traffic_window_grid(clean: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -49,11 +65,13 @@ def training_report(
     zone: str = ZONE,
     lookback_days: int = 30,
     val_days: float = 2.0,
+    model: str = "linear",
 ) -> DataFrame:
     """Fit every traffic series on its window, store the models, and score the holdout.
 
     The holdout is scored on its own, so its first 36 buckets only serve as
-    lags; errors are reported when it has at least 48 buckets.
+    lags; errors are reported when it has at least 48 buckets.  ``model``
+    picks the autoregressive head (``"linear"`` or ``"hidden"``).
     """
     start, end = calendar_bounds(now, zone, lookback_days)
     grid = _reliable(traffic_window_grid(clean, start, end))
@@ -64,12 +82,12 @@ def training_report(
         F.count_if(F.col("part") == "validation").alias("n_validation"),
     )
     train_date = local_date(now, zone)
-    write_models(forecast_fit(grid, val_days), models_path, train_date)
+    write_models(fit_models(grid, val_days, model), models_path, train_date)
     spark = clean.sparkSession
     models = latest_models(read_models(spark, models_path).filter(F.col("train_date") == F.lit(train_date)))
 
     validation = split.filter(F.col("part") == "validation").select("group_id", "bucket", "value")
-    scored = forecast_predict(lag_features(validation), models).filter(F.col("step") == 1)
+    scored = score_grid(validation, models, model).filter(F.col("step") == 1)
     actual = validation.select("group_id", F.col("bucket").alias("target_ts"), F.col("value").alias("actual"))
     pairs = scored.join(actual, ["group_id", "target_ts"])
     errors = pairs.groupBy("group_id").agg(*error_metrics(F.col("actual"), F.col("yhat")))
@@ -91,12 +109,17 @@ def training_report(
 
 
 def prediction_report(
-    clean: DataFrame, models: DataFrame, now: dt.datetime, history: dt.timedelta = dt.timedelta(hours=4)
+    clean: DataFrame,
+    models: DataFrame,
+    now: dt.datetime,
+    history: dt.timedelta = dt.timedelta(hours=4),
+    model: str = "linear",
 ) -> DataFrame:
     """Next-hour horizon and scale signals per service from the latest model and recent history.
 
     Services without a model or with under 36 buckets of history are
-    reported as skipped, with the other outputs null.
+    reported as skipped, with the other outputs null.  ``model`` names the
+    head the stored models were fitted with.
     """
     end = as_utc(now)
     grid = _reliable(traffic_window_grid(clean, end - history, end))
@@ -106,8 +129,13 @@ def prediction_report(
     have = resolved.filter(F.col("error").isNull())
 
     last = gate.filter("can_predict").select("group_id", F.col("last_bucket").alias("origin"))
-    origins = lag_features(grid).join(last, ["group_id", "origin"], "left_semi")
-    pred = forecast_predict(origins, have)
+    if model == "hidden":
+        pred = forecast_predict_hidden(grid, have).join(
+            last.withColumnRenamed("origin", "origin_ts"), ["group_id", "origin_ts"], "left_semi"
+        )
+    else:
+        origins = lag_features(grid).join(last, ["group_id", "origin"], "left_semi")
+        pred = forecast_predict(origins, have)
     rps = F.when(F.col("yhat").isNull() | F.isnan("yhat"), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.col("yhat")))
     horizon = pred.groupBy("group_id").agg(
         F.sort_array(
