@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows (default ``MAX_BROADCAST_ROWS``).
 
     The proof is a count of at most ``max_rows + 1`` rows of ``bound``, which
     defaults to ``df`` itself; a side derived from a small table with at most
@@ -20,7 +20,8 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFra
     then shuffles both sides, and adaptive execution may still switch it to a
     broadcast from the sizes it measures at run time.
     """
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     probe = df if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
+    if probe.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
