@@ -34,10 +34,12 @@ def clean_samples(raw: DataFrame) -> DataFrame:
     keep the greatest value with nulls last.  Exact repeats collapse.
 
     The series is grouped by ``metric`` and its sorted label entries rather
-    than by the map, so the reduction buffer is fixed-width (a hash aggregate
-    that combines map-side) and filters on metric, labels or time written
-    after this step are pushed below it, down to the Parquet scan.  Keys
-    are near-unique, so no hot series lands in one task.
+    than by the map, so filters on metric, labels or time written after this
+    step are pushed below it, down to the Parquet scan.  The winner is a
+    lexicographic maximum, whose struct buffer plans as a sort aggregate; it
+    still combines map-side, so a large group of exact copies collapses before
+    the shuffle, and with ``ts`` leading the key the sort compares a long
+    prefix first.  Keys are near-unique, so no hot series lands in one task.
     """
     entries = clean_entries("labels")
     typed = raw.select(
