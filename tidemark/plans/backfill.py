@@ -53,10 +53,14 @@ def backfill_buckets(stored: DataFrame, raw: DataFrame, since: dt.datetime, step
 
 
 def write_bucket_table(buckets: DataFrame, path: str) -> None:
-    """Store buckets partitioned by UTC date, replacing only the dates written."""
+    """Store buckets partitioned by UTC date, replacing only the dates written.
+
+    Rows are clustered by date with a rebalance, which adaptive execution
+    splits where one date holds very many buckets, so no single task writes it.
+    """
     (
         buckets.withColumn("date", F.to_date("bucket"))
-        .repartition("date")
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -76,10 +76,14 @@ def workload_grid(
 
 
 def write_grid(grid: DataFrame, path: str, zone: str = "Asia/Seoul") -> None:
-    """Store a grid partitioned by resource and local date, replacing only rewritten partitions."""
+    """Store a grid partitioned by resource and local date, replacing only rewritten partitions.
+
+    A rebalance clusters rows by those columns and lets adaptive execution
+    split a very large partition across tasks.
+    """
     (
         grid.withColumn("local_date", F.to_date(F.from_utc_timestamp("bucket", zone)))
-        .repartition("resource", "local_date")
+        .hint("rebalance", "resource", "local_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("resource", "local_date")

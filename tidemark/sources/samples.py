@@ -76,10 +76,13 @@ def write_clean_samples(clean: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the partitions present in
     ``clean``, so a rerun over the same input (after a stop, say) rewrites
     the same partitions with the same rows and leaves the others alone.
+    Rows are clustered by the partition columns with a rebalance, which adaptive
+    execution splits where one partition is very large (a busy metric on one
+    day), so no single task writes it all.
     """
     (
         clean.withColumn("date", F.to_date("ts"))
-        .repartition("metric", "date")
+        .hint("rebalance", "metric", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("metric", "date")

@@ -83,7 +83,8 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     associative and idempotent, so replaying a batch after a failure gives
     the same table.  The merged partitions are first written to a staging
     folder of this batch, because a table cannot be overwritten while it is
-    being read.
+    being read.  The rewrite is rebalanced by (metric, date), so adaptive
+    execution splits a busy metric's day across tasks.
     """
     spark = batch.sparkSession
     incoming = clean_samples(batch)
@@ -103,7 +104,7 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     merged.withColumn("date", F.to_date("ts")).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (
-        staged.repartition("metric", "date")
+        staged.hint("rebalance", "metric", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("metric", "date")
