@@ -38,3 +38,27 @@ def test_training_then_inference(spark, data_root, model):
 def test_unknown_head_is_refused(spark):
     with pytest.raises(ValueError):
         score_grid(spark.range(1), spark.range(1), model="tree")
+
+
+def test_micro_batch_scoring_equals_the_batch_job(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.signals import HISTORY, read_predictions, score_batch
+
+    tables = os.path.join(data_root, "sf0.1")
+    clean = load_clean(spark, tables)
+    _, now = sample_span(spark, tables)
+    models_path = scratch_path(spark, "models-stream")
+    training_report(clean, now, models_path, model="hidden").count()
+    models = read_models(spark, models_path)
+
+    raw = read_table(spark, tables, "metric_samples")
+    batch = raw.filter(F.col("ts").between(F.lit(now - HISTORY), F.lit(now)))
+    out = scratch_path(spark, "signals-out")
+    score_batch(batch, 7, scratch_path(spark, "clean"), models_path, out, scratch_path(spark, "staging"), "hidden")
+    streamed = read_predictions(spark, out).drop("batch_id")
+    expected = prediction_report(clean.filter(F.col("ts").between(F.lit(now - HISTORY), F.lit(now))), models, now,
+                                 HISTORY, "hidden")
+    assert streamed.count() > 0
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, expected.select(*streamed.columns).collect()))

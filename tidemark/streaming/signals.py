@@ -34,12 +34,19 @@ def _write_for_batch(df: DataFrame, path: str) -> None:
 
 
 def score_batch(
-    batch: DataFrame, batch_id: int, clean_table: str, models_path: str, out_dir: str, staging_root: str
+    batch: DataFrame,
+    batch_id: int,
+    clean_table: str,
+    models_path: str,
+    out_dir: str,
+    staging_root: str,
+    model: str = "linear",
 ) -> None:
     """Merge one micro-batch, then run the inference job at the batch's latest sample time.
 
     Predictions and the gauges they publish are stored under the batch id,
-    so a replay after a failure rewrites the same rows.
+    so a replay after a failure rewrites the same rows.  ``model`` names the
+    autoregressive head the stored models were fitted with.
     """
     spark = batch.sparkSession
     (latest,) = batch.agg(F.max("ts")).first()
@@ -50,7 +57,7 @@ def score_batch(
     recent = read_clean_table(spark, clean_table).filter(
         F.col("ts").between(F.lit(now - HISTORY), F.lit(now))
     )
-    report = prediction_report(recent, read_models(spark, models_path), now, HISTORY)
+    report = prediction_report(recent, read_models(spark, models_path), now, HISTORY, model)
     report = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_for_batch(report, os.path.join(out_dir, "predictions"))
 
@@ -83,12 +90,13 @@ def start_signal_stream(
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
+    model: str = "linear",
 ) -> StreamingQuery:
     """Score every trigger with the latest models; the checkpoint makes restarts resume, not repeat."""
     staging_root = os.path.join(checkpoint, "staging")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, clean_table, models_path, out_dir, staging_root)
+        score_batch(batch, batch_id, clean_table, models_path, out_dir, staging_root, model)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
