@@ -75,14 +75,17 @@ def read_bucket_table(spark: SparkSession, path: str) -> DataFrame:
 def upsert_backfill(spark: SparkSession, path: str, raw: DataFrame, since: dt.datetime) -> DataFrame:
     """Upsert recomputed buckets into the stored table; rerunning with the same ``since`` changes nothing.
 
-    Only the dates holding touched buckets are rewritten.  The merged dates
-    are checkpointed to the shared folder first, since the table cannot be
+    Only dates that received samples after ``since`` are rewritten: a
+    superset of the touched buckets' dates that needs no deduplication, and
+    their untouched buckets are rewritten unchanged.  The merged dates are
+    checkpointed to the shared folder first, since the table cannot be
     overwritten while it is read.
     """
     checkpoint_dir(spark)
     stored = read_bucket_table(spark, path)
-    clean = clean_samples(raw)
-    dates = touched_buckets(clean, since).select(F.to_date("bucket").alias("date")).distinct()
+    late = raw.filter(F.col("received_at") > F.lit(as_utc(since)))
+    # epoch-aligned buckets divide a day, so a sample's bucket lies on the sample's UTC date
+    dates = late.select(F.to_date("ts").alias("date")).distinct()
     merged = backfill_buckets(stored, raw, since).withColumn("date", F.to_date("bucket"))
     merged = merged.join(small_side(dates), "date", "left_semi").drop("date")
     write_bucket_table(merged.checkpoint(eager=True), path)

@@ -88,7 +88,8 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     """
     spark = batch.sparkSession
     incoming = clean_samples(batch)
-    touched = incoming.select("metric", F.to_date("ts").alias("date")).distinct()
+    # deduplication keeps one row per (series, ts), so the raw batch has the same (metric, date) set
+    touched = batch.select("metric", F.to_date("ts").alias("date")).distinct()
     if _table_exists(spark, table_path):
         existing = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
         existing = existing.join(small_side(touched), ["metric", "date"], "left_semi").select(
