@@ -13,8 +13,10 @@ reachable.
 
 Options: ``queries`` (JSON list of query strings), ``start`` and ``end``
 (epoch seconds), ``step`` (seconds, default 300), ``slice`` (seconds per
-partition, default 6 hours), ``transport`` (``http`` or ``stored``), ``url``
-and ``timeout`` for http, ``path`` for stored.
+partition; default 6 hours for http, the whole range for stored, since a
+stored response is read whole whatever slice asks for it), ``transport``
+(``http`` or ``stored``), ``url`` and ``timeout`` for http, ``path`` for
+stored.
 """
 
 from __future__ import annotations
@@ -117,7 +119,9 @@ class MetricsApiReader(DataSourceReader):
         queries = json.loads(o["queries"])
         start, end = float(o["start"]), float(o["end"])
         step = float(o.get("step", "300"))
-        width = max(step, math.floor(float(o.get("slice", "21600")) / step) * step)
+        stored = o.get("transport", "http") != "http"
+        default_slice = (end - start) + step if stored else 21600.0
+        width = max(step, math.floor(float(o.get("slice", default_slice)) / step) * step)
         parts = []
         for q in queries:
             s = start
