@@ -62,3 +62,17 @@ def test_micro_batch_scoring_equals_the_batch_job(spark, data_root):
                                  HISTORY, "hidden")
     assert streamed.count() > 0
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, expected.select(*streamed.columns).collect()))
+
+
+def test_holdout_comparison_names_the_better_head(spark, data_root):
+    from tidemark.plans.training import holdout_comparison
+
+    tables = os.path.join(data_root, "sf0.1")
+    _, now = sample_span(spark, tables)
+    rows = holdout_comparison(load_clean(spark, tables), now, scratch_path(spark, "compare")).collect()
+    assert rows and len({r["group_id"] for r in rows}) == len(rows)
+    scored = [r for r in rows if r["mae_linear"] is not None and r["mae_hidden"] is not None]
+    assert scored
+    for r in scored:
+        assert r["lower_mae"] == ("hidden" if r["mae_hidden"] < r["mae_linear"] else "linear")
+    assert all(r["lower_mae"] is None for r in rows if r["mae_linear"] is None)

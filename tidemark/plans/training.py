@@ -267,6 +267,33 @@ def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models"))
 
 
+def holdout_comparison(clean: DataFrame, now: dt.datetime, models_root: str, zone: str = ZONE) -> DataFrame:
+    """Holdout errors of both autoregressive heads per traffic series, and the head with the lower MAE.
+
+    Each head is trained and scored by :func:`training_report` into its own
+    model table under ``models_root``; errors are null where the holdout is
+    too short to score, and then no head is preferred.
+    """
+    errors = ("mae", "rmse", "mape")
+    linear = training_report(clean, now, f"{models_root}/linear", zone, model="linear").select(
+        "group_id", "n_rows", "n_validation", *[F.col(c).alias(f"{c}_linear") for c in errors]
+    )
+    hidden = training_report(clean, now, f"{models_root}/hidden", zone, model="hidden").select(
+        "group_id", *[F.col(c).alias(f"{c}_hidden") for c in errors]
+    )
+    better = (
+        F.when(F.col("mae_hidden") < F.col("mae_linear"), F.lit("hidden"))
+        .when(F.col("mae_linear") <= F.col("mae_hidden"), F.lit("linear"))
+    )
+    return linear.join(hidden, "group_id", "left").withColumn("lower_mae", better)
+
+
+def holdout_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear against hidden-layer holdout errors for every traffic series at the latest sample time."""
+    now = _now(spark, tables_dir)
+    return holdout_comparison(load_clean(spark, tables_dir), now, scratch_path(spark, "models-compare"))
+
+
 def prediction_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inference job at the latest sample time, with models trained on the preceding days."""
     now = _now(spark, tables_dir)
