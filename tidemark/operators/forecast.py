@@ -209,6 +209,11 @@ def forecast_fit(grid: DataFrame, val_days: float = 2.0) -> DataFrame:
     return model_table(fit_inputs(grid, val_days).groupBy("group_id").applyInPandas(_fit_one, FIT_SCHEMA))
 
 
+def linear_models(models: DataFrame) -> DataFrame:
+    """Model rows in the linear layout (``N_PARAMS`` numbers); rows of other heads are not scored as linear."""
+    return models.filter(F.size("params") == F.lit(N_PARAMS))
+
+
 def _base_at(seconds, p, mean, sd, t_min_s, t_max_s):
     """``T(t) * (1 + S(t))`` from stored parameters, as a column expression of epoch seconds."""
     span = t_max_s - t_min_s
@@ -237,7 +242,7 @@ def forecast_predict(lags: DataFrame, models: DataFrame, step_seconds: int = 300
     The model table holds one row per series, joined on ``group_id``; the
     prediction itself is an expression over the row's lags and parameters.
     """
-    m = models.select(
+    m = linear_models(models).select(
         "group_id",
         F.col("params").alias("p"),
         F.col("mean").alias("m_mean"),
@@ -318,7 +323,7 @@ def forecast_predict_grid(grid: DataFrame, models: DataFrame, step_seconds: int
     """
     from pyspark.sql import Window
 
-    m = models.select(
+    m = linear_models(models).select(
         "group_id",
         F.col("params").alias("p"),
         F.col("mean").alias("m_mean"),
