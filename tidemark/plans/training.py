@@ -22,16 +22,18 @@ from tidemark.sinks.models import latest_models, read_models, resolve_models, wr
 ZONE = "Asia/Seoul"
 # Autoregressive heads of the traffic model: 12 linear maps, or the hidden-layer network.
 MODELS = ("linear", "hidden")
+# Head of the whole training, inference and streaming jobs.
+JOB_MODEL = "hidden"
 
 
-def fit_models(grid: DataFrame, val_days: float, model: str = "linear") -> DataFrame:
+def fit_models(grid: DataFrame, val_days: float, model: str = JOB_MODEL) -> DataFrame:
     """Model table rows for every series of ``grid`` with the chosen autoregressive head."""
     if model not in MODELS:
         raise ValueError(f"model must be one of {MODELS}, not {model!r}")
     return forecast_fit_hidden(grid, val_days) if model == "hidden" else forecast_fit(grid, val_days)
 
 
-def score_grid(grid: DataFrame, models: DataFrame, model: str = "linear") -> DataFrame:
+def score_grid(grid: DataFrame, models: DataFrame, model: str = JOB_MODEL) -> DataFrame:
     """Twelve-step forecasts from every origin of a gap-free grid with the chosen head."""
     if model not in MODELS:
         raise ValueError(f"model must be one of {MODELS}, not {model!r}")
@@ -65,7 +67,7 @@ def training_report(
     zone: str = ZONE,
     lookback_days: int = 30,
     val_days: float = 2.0,
-    model: str = "linear",
+    model: str = JOB_MODEL,
 ) -> DataFrame:
     """Fit every traffic series on its window, store the models, and score the holdout.
 
@@ -113,7 +115,7 @@ def prediction_report(
     models: DataFrame,
     now: dt.datetime,
     history: dt.timedelta = dt.timedelta(hours=4),
-    model: str = "linear",
+    model: str = JOB_MODEL,
 ) -> DataFrame:
     """Next-hour horizon and scale signals per service from the latest model and recent history.
 

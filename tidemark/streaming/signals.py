@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.gauges import push_rows, signal_gauges
 from tidemark.operators.selection import as_utc
-from tidemark.plans.training import prediction_report
+from tidemark.plans.training import JOB_MODEL, prediction_report
 from tidemark.sinks.models import read_models
 from tidemark.streaming.samples import read_clean_table, upsert_clean_batch
 
@@ -40,7 +40,7 @@ def score_batch(
     models_path: str,
     out_dir: str,
     staging_root: str,
-    model: str = "linear",
+    model: str = JOB_MODEL,
 ) -> None:
     """Merge one micro-batch, then run the inference job at the batch's latest sample time.
 
@@ -90,7 +90,7 @@ def start_signal_stream(
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    model: str = "linear",
+    model: str = JOB_MODEL,
 ) -> StreamingQuery:
     """Score every trigger with the latest models; the checkpoint makes restarts resume, not repeat."""
     staging_root = os.path.join(checkpoint, "staging")
