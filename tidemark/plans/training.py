@@ -77,15 +77,27 @@ def training_report(
     """
     start, end = calendar_bounds(now, zone, lookback_days)
     grid = _reliable(traffic_window_grid(clean, start, end))
+    return grid_training_report(grid, start, end, local_date(now, zone), models_path, val_days, model)
+
+
+def grid_training_report(
+    grid: DataFrame,
+    start: dt.datetime,
+    end: dt.datetime,
+    train_date: dt.date,
+    models_path: str,
+    val_days: float = 2.0,
+    model: str = JOB_MODEL,
+) -> DataFrame:
+    """:func:`training_report` on a traffic grid already built for the window ``[start, end]``."""
     split = holdout_split(grid, val_days)
     counts = split.groupBy("group_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("part") == "train").alias("n_train"),
         F.count_if(F.col("part") == "validation").alias("n_validation"),
     )
-    train_date = local_date(now, zone)
     write_models(fit_models(grid, val_days, model), models_path, train_date)
-    spark = clean.sparkSession
+    spark = grid.sparkSession
     models = latest_models(read_models(spark, models_path).filter(F.col("train_date") == F.lit(train_date)))
 
     validation = split.filter(F.col("part") == "validation").select("group_id", "bucket", "value")
@@ -272,17 +284,23 @@ def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_comparison(clean: DataFrame, now: dt.datetime, models_root: str, zone: str = ZONE) -> DataFrame:
     """Holdout errors of both autoregressive heads per traffic series, and the head with the lower MAE.
 
-    Each head is trained and scored by :func:`training_report` into its own
+    Both heads are trained on one traffic grid of the 30 local days before
+    ``now`` and scored as :func:`training_report` does, each into its own
     model table under ``models_root``; errors are null where the holdout is
     too short to score, and then no head is preferred.
     """
     errors = ("mae", "rmse", "mape")
-    linear = training_report(clean, now, f"{models_root}/linear", zone, model="linear").select(
+    start, end = calendar_bounds(now, zone, 30)
+    grid = _reliable(traffic_window_grid(clean, start, end))
+    day = local_date(now, zone)
+
+    def report(model: str) -> DataFrame:
+        return grid_training_report(grid, start, end, day, f"{models_root}/{model}", model=model)
+
+    linear = report("linear").select(
         "group_id", "n_rows", "n_validation", *[F.col(c).alias(f"{c}_linear") for c in errors]
     )
-    hidden = training_report(clean, now, f"{models_root}/hidden", zone, model="hidden").select(
-        "group_id", *[F.col(c).alias(f"{c}_hidden") for c in errors]
-    )
+    hidden = report("hidden").select("group_id", *[F.col(c).alias(f"{c}_hidden") for c in errors])
     better = (
         F.when(F.col("mae_hidden") < F.col("mae_linear"), F.lit("hidden"))
         .when(F.col("mae_linear") <= F.col("mae_hidden"), F.lit("linear"))
