@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,11 +69,14 @@ def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
-def _table_exists(spark: SparkSession, table_path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The clean table as stored, or None before the first batch has written it."""
+    try:
+        return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root: str) -> None:
@@ -90,8 +94,8 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     incoming = clean_samples(batch)
     # deduplication keeps one row per (series, ts), so the raw batch has the same (metric, date) set
     touched = batch.select("metric", F.to_date("ts").alias("date")).distinct()
-    if _table_exists(spark, table_path):
-        existing = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
+    existing = _stored_table(spark, table_path)
+    if existing is not None:
         existing = existing.join(small_side(touched), ["metric", "date"], "left_semi").select(
             "metric", "labels", "ts", F.col("value").cast("string").alias("value"), "received_at"
         )
