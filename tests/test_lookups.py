@@ -1,5 +1,8 @@
 """Broadcast hints are given only to join sides whose row count is proven small."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tidemark.operators.lookups import small_side
 
 
@@ -67,3 +70,28 @@ def test_next_price_time_matches_a_plain_lead(spark):
     got = with_next_price_time(prices)
     assert got.columns == expected.columns
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["m5.large", "c5.xlarge"]), st.sampled_from(["a", "b"]), st.integers(0, 24 * 60 * 5)),
+        min_size=1,
+        max_size=30,
+        unique=True,
+    )
+)
+def test_random_next_price_times_match_a_plain_lead(spark, rows):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.pricing import with_next_price_time
+
+    t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    data = [(t, z, t0 + dt.timedelta(minutes=m), float(m)) for t, z, m in rows]
+    prices = spark.createDataFrame(data, "instance_type string, zone string, ts timestamp, price_usd double")
+    w = Window.partitionBy("instance_type", "zone").orderBy("ts")
+    expected = prices.withColumn("next_ts", F.lead("ts").over(w))
+    assert sorted(with_next_price_time(prices).collect()) == sorted(expected.collect())
