@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.features import N_FORECASTS, N_LAGS, MIN_VALIDATE, history_gate, holdout_split, lag_features
+from tidemark.operators.features import MIN_VALIDATE, N_LAGS, history_gate, holdout_split, lag_features
 from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
 from tidemark.operators.gauges import push_rows, signal_gauges
 from tidemark.operators.hidden_ar import forecast_fit_hidden, forecast_predict_hidden
