@@ -38,6 +38,8 @@ def test_training_then_inference(spark, data_root, model):
 def test_unknown_head_is_refused(spark):
     with pytest.raises(ValueError):
         score_grid(spark.range(1), spark.range(1), model="tree")
+    with pytest.raises(ValueError):
+        prediction_report(spark.range(1), spark.range(1), None, model="tree")
 
 
 def test_micro_batch_scoring_equals_the_batch_job(spark, data_root):

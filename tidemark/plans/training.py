@@ -26,17 +26,20 @@ MODELS = ("linear", "hidden")
 JOB_MODEL = "hidden"
 
 
-def fit_models(grid: DataFrame, val_days: float, model: str = JOB_MODEL) -> DataFrame:
-    """Model table rows for every series of ``grid`` with the chosen autoregressive head."""
+def _check_model(model: str) -> None:
     if model not in MODELS:
         raise ValueError(f"model must be one of {MODELS}, not {model!r}")
+
+
+def fit_models(grid: DataFrame, val_days: float, model: str = JOB_MODEL) -> DataFrame:
+    """Model table rows for every series of ``grid`` with the chosen autoregressive head."""
+    _check_model(model)
     return forecast_fit_hidden(grid, val_days) if model == "hidden" else forecast_fit(grid, val_days)
 
 
 def score_grid(grid: DataFrame, models: DataFrame, model: str = JOB_MODEL) -> DataFrame:
     """Twelve-step forecasts from every origin of a gap-free grid with the chosen head."""
-    if model not in MODELS:
-        raise ValueError(f"model must be one of {MODELS}, not {model!r}")
+    _check_model(model)
     return forecast_predict_hidden(grid, models) if model == "hidden" else forecast_predict_grid(grid, models)
 
 
@@ -135,6 +138,7 @@ def prediction_report(
     reported as skipped, with the other outputs null.  ``model`` names the
     head the stored models were fitted with.
     """
+    _check_model(model)
     end = as_utc(now)
     grid = _reliable(traffic_window_grid(clean, end - history, end))
     gate = history_gate(grid)
