@@ -23,14 +23,27 @@ def touched_buckets(clean: DataFrame, since: dt.datetime, step_seconds: int = 30
     return late.select(F.col("series_id").alias("group_id"), bucket_start("ts", step_seconds).alias("bucket")).distinct()
 
 
+def late_dates(raw: DataFrame, since: dt.datetime) -> DataFrame:
+    """UTC dates of samples that arrived after ``since``, proven small before they are broadcast.
+
+    Epoch-aligned buckets divide a day, so a sample's bucket lies on the
+    sample's UTC date.
+    """
+    late = raw.filter(F.col("received_at") > F.lit(as_utc(since)))
+    return small_side(late.select(F.to_date("ts").alias("late_date")).distinct())
+
+
 def backfill_buckets(stored: DataFrame, raw: DataFrame, since: dt.datetime, step_seconds: int = 300) -> DataFrame:
     """The bucket table after recomputing every bucket touched by arrivals after ``since``.
 
     Touched buckets are recomputed from all clean samples; the others keep
-    their stored values.  Only samples of touched buckets are re-aggregated:
-    the touched set is joined to the samples on (series, bucket).
+    their stored values.  Only raw rows on the UTC dates that received
+    samples after ``since`` are deduplicated (every copy of a late sample, and
+    every sample of its bucket, lies on such a date), and only samples of
+    touched buckets are re-aggregated: the touched set is joined to the
+    samples on (series, bucket).
     """
-    clean = clean_samples(raw)
+    clean = clean_samples(raw.join(late_dates(raw, since), F.to_date("ts") == F.col("late_date"), "left_semi"))
     touched = touched_buckets(clean, since, step_seconds)
     keyed = clean.withColumn("bucket", bucket_start("ts", step_seconds)).withColumnRenamed("series_id", "group_id")
     affected = keyed.join(touched, ["group_id", "bucket"], "left_semi")
@@ -83,11 +96,9 @@ def upsert_backfill(spark: SparkSession, path: str, raw: DataFrame, since: dt.da
     """
     checkpoint_dir(spark)
     stored = read_bucket_table(spark, path)
-    late = raw.filter(F.col("received_at") > F.lit(as_utc(since)))
-    # epoch-aligned buckets divide a day, so a sample's bucket lies on the sample's UTC date
-    dates = late.select(F.to_date("ts").alias("date")).distinct()
+    dates = late_dates(raw, since).withColumnRenamed("late_date", "date")
     merged = backfill_buckets(stored, raw, since).withColumn("date", F.to_date("bucket"))
-    merged = merged.join(small_side(dates), "date", "left_semi").drop("date")
+    merged = merged.join(dates, "date", "left_semi").drop("date")
     write_bucket_table(merged.checkpoint(eager=True), path)
     return read_bucket_table(spark, path)
 
