@@ -1,6 +1,7 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A text is a weighted set: its runs of five words, each weighted by its number of occurrences. ProbMinHash lets every
+A text is a weighted set: its runs of five words, each weighted by one plus the
+logarithm of its number of occurrences, so that a line repeated a hundred times doesn't outweigh the rest. ProbMinHash lets every
 element arrive at random registers of the signature at the points of a Poisson process whose rate is its weight; a
 register keeps the earliest arrival. Two texts agree in a register with the probability Jaccard similarity of their
 weighted sets. An element is dropped as soon as its next arrival comes later than all registers' arrivals, so long
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.text import Tokens, mixed, ngram_hashes
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 BANDS, ROWS = 24, 6
@@ -33,8 +34,9 @@ _ARRIVAL = np.uint64(0xD6E8FEB86659FD93)
 
 
 def weighted_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's runs of five words, ascending, and how often each occurs. A shorter text is one run."""
-    return np.unique(ngram_hashes(Tokens(text).words(), WORDS), return_counts=True)
+    """Hashes of a text's runs of five words, ascending, and their weights. A shorter text is one run."""
+    runs, counts = np.unique(ngram_hashes(Tokens(text).words(), WORDS), return_counts=True)
+    return runs, 1.0 + np.log(counts)
 
 
 def signature(elements: np.ndarray, weights: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -60,9 +62,8 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = BANDS
     return winner
 
 
-def band_keys(text: str) -> np.ndarray:
-    """One key for each band of the signature; none for a text without words."""
-    elements, weights = weighted_shingles(text)
+def band_keys(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One key for each band of the signature; none for an empty set."""
     if not len(elements):
         return np.zeros(0, np.int64)
     rows = signature(elements, weights).reshape(BANDS, ROWS)
@@ -76,7 +77,7 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     """Weighted Jaccard similarity of two weighted sets: common weight by total weight."""
     _, at, where = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
     common = np.minimum(one[1][at], other[1][where]).sum()
-    return float(common / max(one[1].sum() + other[1].sum() - common, 1))
+    return float(common / max(one[1].sum() + other[1].sum() - common, 1e-9))
 
 
 def _digest(text: str = "text") -> F.Column:
@@ -85,36 +86,54 @@ def _digest(text: str = "text") -> F.Column:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bands = pa.array([band_keys(text or "") for text in batch.column("text").to_pylist()], pa.list_(pa.int64()))
+        sets = [weighted_shingles(text) for text in batch.column("text").to_pylist()]
+        bands = pa.array([band_keys(*weighted) for weighted in sets], pa.list_(pa.int64()))
+        weights = pa.array([float(weighted[1].sum()) for weighted in sets])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("digest"), bands], ["doc_id", "digest", "bands"]
+            [batch.column("doc_id"), batch.column("digest"), weights, bands], ["doc_id", "digest", "weight", "bands"]
         )
 
 
-def _candidates(entries: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from `entries` (band, digest), and the entries of large buckets with their leader.
+def _comparable(one: F.Column, other: F.Column, threshold: float) -> F.Column:
+    """Whether two texts can reach the threshold at all: similarity is at most the lesser total weight by the greater."""
+    least = threshold * (1 - 1e-9)
+    return (one["weight"] >= least * other["weight"]) & (other["weight"] >= least * one["weight"])
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries (band, digest) of bands that several texts have, with the number of `members`."""
+    sizes = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    return entries.join(sizes, "band").checkpoint()
+
+
+def _candidates(shared: DataFrame, small: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs to verify from shared entries, and the entries of large buckets with their leader.
 
     The leader of a large bucket is the text that meets the most others over all its buckets: near copies of one
     original meet the original more often than each other.
     """
-    sizes = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    shared = entries.join(sizes, "band").checkpoint()
     few = (
         shared.where(F.col("members") <= small)
         .groupBy("band")
-        .agg(F.sort_array(F.collect_list("digest")).alias("group"))
+        .agg(F.sort_array(F.collect_list(F.struct("digest", "weight"))).alias("group"))
         .select("group")
         .distinct()
-        .select("group", F.posexplode("group").alias("k", "a"))
-        .select("a", F.explode(F.expr("slice(group, k + 2, size(group))")).alias("b"))
+        .select("group", F.posexplode("group").alias("k", "one"))
+        .select(
+            F.col("one.digest").alias("a"),
+            F.explode(
+                F.filter(F.expr("slice(group, k + 2, size(group))"), lambda other: _comparable(F.col("one"), other, threshold))
+            ).alias("other"),
+        )
+        .select("a", F.col("other.digest").alias("b"))
     )
     large = shared.where(F.col("members") > small)
     met = shared.groupBy("digest").agg(F.sum("members").alias("met"))
-    leaders = (
-        large.join(met, "digest").groupBy("band").agg(F.max(F.struct("met", "digest"))["digest"].alias("leader"))
-    )
-    led = large.join(leaders, "band").where(F.col("digest") != F.col("leader")).select("band", "digest", "leader")
-    starred = led.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b"))
+    leaders = large.join(met, "digest").groupBy("band").agg(F.max(F.struct("met", "digest", "weight")).alias("leader"))
+    led = large.join(leaders, "band").where(F.col("digest") != F.col("leader.digest"))
+    alike = led.where(_comparable(F.struct("weight"), F.col("leader"), threshold))
+    led = led.select("band", "digest", "weight", F.col("leader.digest").alias("leader"))
+    starred = alike.select(F.least("digest", "leader.digest").alias("a"), F.greatest("digest", "leader.digest").alias("b"))
     return few.union(starred).distinct(), led
 
 
@@ -147,15 +166,21 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _digest().alias("digest"))
     kind = dict(texts.dtypes)["doc_id"]
-    signed = texts.mapInArrow(_sign, f"doc_id {kind}, digest binary, bands array<long>").checkpoint()
-    entries = signed.groupBy("digest").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "digest")
+    signed = texts.mapInArrow(_sign, f"doc_id {kind}, digest binary, weight double, bands array<long>").checkpoint()
+    entries = signed.groupBy("digest").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+    entries = entries.select(F.explode("bands").alias("band"), "digest", "weight")
+
+    shared = _shared(entries)
+    # a shuffle join at every size: the texts in question grow with the corpus
+    wanted = shared.select("digest").distinct().hint("merge")
+    path = scratch_path(documents.sparkSession, "near-duplicate-texts")
+    texts.select("digest", "text").join(wanted, "digest").groupBy("digest").agg(F.first("text").alias("text")).write.parquet(path)
+    involved = documents.sparkSession.read.parquet(path)
 
     links, small = None, SMALL_BUCKET
     while True:
-        pairs, led = _candidates(entries, small)
+        pairs, led = _candidates(shared, small, threshold)
         pairs = pairs.checkpoint()
-        needed = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-        involved = texts.join(needed, "digest").groupBy("digest").agg(F.first("text").alias("text"))
         found = (
             pairs.join(involved.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
             .join(involved.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
@@ -164,10 +189,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         )
         links = found if links is None else links.union(found)
         linked = found.select("a", "b").union(found.select("b", "a")).toDF("digest", "leader")
-        entries = led.join(linked, ["digest", "leader"], "left_anti").select("band", "digest").checkpoint()
+        entries = led.join(linked, ["digest", "leader"], "left_anti").select("band", "digest", "weight").checkpoint()
         if entries.isEmpty():
             break
-        small *= SMALL_BUCKET
+        shared, small = _shared(entries), small * SMALL_BUCKET
 
     labels = connected_components(links).withColumnRenamed("node", "digest")
     labelled = signed.select("doc_id", "digest").join(labels, "digest", "left")
