@@ -1,11 +1,10 @@
-"""Jobs whose lookup sides are over the broadcast bound give the same rows through shuffle joins."""
+"""Jobs give the same rows when their lookup sides are joined by shuffles instead of broadcasts."""
 
 import os
 
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidemark.operators import lookups
 from tidemark.plans import forecasting as fc
 from tidemark.plans import forecasting_sql as fc_sql
 from tidemark.plans import infrastructure as infra
@@ -21,8 +20,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 
 
 @pytest.fixture
-def shuffle_only(spark, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+def shuffle_only(spark):
     before = {k: spark.conf.get(k, None) for k in NO_BROADCAST}
     for k, v in NO_BROADCAST.items():
         spark.conf.set(k, v)

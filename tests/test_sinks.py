@@ -91,8 +91,8 @@ def test_price_exposition_written_once_or_not_at_all(spark, folder):
     path = os.path.join(folder, "prices")
     assert write_price_exposition(gauges, path)
     text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(path, "part-*"))))
-    assert text.splitlines()[0].startswith("# HELP capacity_spot_realtime_price_usd")
-    assert 'capacity_spot_realtime_price_usd{node="n1",instance_type="m5.large",zone="a"} 0.05' in text
+    assert text.splitlines()[0].startswith("# HELP spot_realtime_price_usd")
+    assert 'spot_realtime_price_usd{node="n1",instance_type="m5.large",zone="a"} 0.05' in text
     assert not write_price_exposition(price_gauges(empty, empty), os.path.join(folder, "none"))
     assert not os.path.exists(os.path.join(folder, "none"))
 
@@ -160,6 +160,7 @@ def test_sizing_text_sections_and_dashes(spark):
     ]
     text = sizing_report_text(spark.createDataFrame(rows, cols)).orderBy("position").collect()
     assert [r["report_group"] for r in text] == ["worker", "system", "node", "footer"]
-    assert "request `300m`  limit `500m`" in text[0]["text"] and "peak memory p99 `-`" in text[0]["text"]
-    assert text[1]["text"].endswith("*[gone]* - no live container")
-    assert "`4 cores` (2.6 cores)" in text[2]["text"]
+    assert "api cpu: peak 300m..500m, off-peak 120m..200m (p99 250m)" in text[0]["text"]
+    assert "api memory: peak -..-, off-peak -..- (p99 -)" in text[0]["text"]
+    assert text[1]["text"].endswith("gone: skipped, no live container")
+    assert text[2]["text"].endswith("4 cores, 2.60 cores (p95 2.00)")

@@ -91,9 +91,13 @@ def prom_escape(text: Column | str) -> Column:
     return F.regexp_replace(t, "\n", r"\\n")
 
 
-def plain_decimal(value: Column | str, places: int = 10) -> Column:
-    """A number as plain decimal text with no exponent and no trailing zeros."""
-    text = F.format_string(f"%.{places}f", _col(value))
+def plain_decimal(value: Column | str) -> Column:
+    """A number as plain decimal text with no exponent and no trailing zeros.
+
+    Numbers from 0.001 up keep ten decimals, smaller ones thirty.
+    """
+    small = (F.abs(_col(value)) < 1e-3) & (_col(value) != 0)
+    text = F.when(small, _col(value).try_cast("decimal(38,30)").cast("string")).otherwise(F.format_string("%.10f", _col(value)))
     stripped = F.regexp_replace(text, r"\.?0+$", "")
     # format_string keeps a fraction, so only zeros after the point are stripped.
     return F.when(F.isnan(_col(value)), F.lit("NaN")).otherwise(

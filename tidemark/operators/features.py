@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import epoch_seconds
-from tidemark.operators.lookups import small_side
 from tidemark.operators.selection import as_utc
 
 GROUP = ["group_id"]
@@ -147,12 +146,13 @@ def event_calendar(schedule: DataFrame) -> DataFrame:
 
     Kickoff is ``H:MM`` or ``HH:MM`` in UTC on the given date.
     """
-    matches = schedule.select("match_id", "date", F.trim("kickoff_utc").alias("kickoff")).distinct()
+    matches = schedule.select("match_id", "date", F.trim("kickoff_utc").alias("kickoff"))
     kickoff = F.col("kickoff")
     ok = kickoff.rlike(r"^[0-9]{1,2}:[0-9]{2}$") & F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     text = F.concat(F.col("date"), F.lit(" "), F.lpad(kickoff, 5, "0"))
     start = F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")))
     matches = matches.withColumn("kickoff_ts", start.cast("timestamp")).filter(F.col("kickoff_ts").isNotNull())
+    matches = matches.select("match_id", "kickoff_ts").distinct()
     offsets = F.array(*[F.struct(F.lit(n).alias("event"), F.lit(m).alias("minutes")) for n, m in EVENT_OFFSETS])
     events = matches.select("match_id", "kickoff_ts", F.inline(offsets))
     return events.select(
@@ -179,16 +179,13 @@ def event_features(grid: DataFrame, events: DataFrame, step_seconds: int = 300,
 
 
 def match_windows(events: DataFrame, before_minutes: int = 15, after_minutes: int = 30) -> DataFrame:
-    """``[match_start - before, match_end + after]`` per match."""
-    per_match = events.groupBy("match_id").agg(
-        F.min(F.when(F.col("event") == "match_start", F.col("ts"))).alias("ks"),
-        F.max(F.when(F.col("event") == "match_end", F.col("ts"))).alias("ke"),
-    )
-    return per_match.select(
+    """``[match_start - before, match_end + after]`` per kickoff; a match id may have several."""
+    length = dict(EVENT_OFFSETS)["match_end"]
+    return events.filter(F.col("event") == "match_start").select(
         "match_id",
-        F.timestamp_add("MINUTE", F.lit(-before_minutes), F.col("ks")).alias("window_start"),
-        F.timestamp_add("MINUTE", F.lit(after_minutes), F.col("ke")).alias("window_end"),
-    ).filter(F.col("window_start").isNotNull() & F.col("window_end").isNotNull())
+        F.timestamp_add("MINUTE", F.lit(-before_minutes), F.col("ts")).alias("window_start"),
+        F.timestamp_add("MINUTE", F.lit(length + after_minutes), F.col("ts")).alias("window_end"),
+    )
 
 
 def anomaly_clean(
@@ -208,8 +205,7 @@ def anomaly_clean(
 
     Medians are window aggregates over (group, hour), so no aggregate is
     joined back.  Spared buckets come from the match schedule, a set bounded
-    by the schedule rather than the samples, and are broadcast once their
-    size is proven.  The refill
+    by the schedule rather than the samples.  The refill
     uses two running frames (forward and backward), linear in the grid.
     """
     keys = list(keys)
@@ -232,7 +228,7 @@ def anomaly_clean(
         .distinct()
         .select(F.timestamp_micros("b_us").alias("bucket"), F.lit(True).alias("spared"))
     )
-    rows = rows.join(small_side(spared), "bucket", "left")
+    rows = rows.join(spared, "bucket", "left")
     is_anomaly = F.coalesce(F.col("score") > F.lit(threshold), F.lit(False)) & F.col("spared").isNull()
     rows = rows.withColumn("is_anomaly", is_anomaly)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_number
-from tidemark.operators.lookups import small_side
 from tidemark.operators.nodes import INSTANCE_TYPE, ZONE, latest_snapshots
 from tidemark.operators.selection import as_utc
 
@@ -45,10 +44,10 @@ def ondemand_price_join(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every node with the on-demand price of its type, null when the catalog has none.
 
     The catalog has one row per instance type, a set bounded by the cloud's
-    offering rather than by the data; it is broadcast once its size is proven.
+    offering rather than by the data.
     """
     prices = catalog.select("instance_type", "price_usd")
-    return nodes.join(small_side(prices), "instance_type", "left").select(
+    return nodes.join(prices, "instance_type", "left").select(
         "node_name", "instance_type", "zone", "price_usd"
     )
 
@@ -164,7 +163,7 @@ def spot_savings(
     pairs = pieces.join(price_pieces, ["instance_type", "zone", "day"]).filter(
         (F.col("ps") < F.col("e")) & (F.col("pe") > F.col("s"))
     )
-    pairs = pairs.join(small_side(ondemand), "instance_type")
+    pairs = pairs.join(ondemand, "instance_type")
     hours = (F.least("e", "pe") - F.greatest("s", "ps")) / F.lit(3.6e9)
     priced = pairs.groupBy("node_name").agg(
         F.sum(hours).alias("priced_hours"),

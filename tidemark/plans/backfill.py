@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import bucket_start
-from tidemark.operators.lookups import small_side
 from tidemark.operators.resample import resample_mean
 from tidemark.operators.selection import as_utc
 from tidemark.session import checkpoint_dir
@@ -24,13 +23,13 @@ def touched_buckets(clean: DataFrame, since: dt.datetime, step_seconds: int = 30
 
 
 def late_dates(raw: DataFrame, since: dt.datetime) -> DataFrame:
-    """UTC dates of samples that arrived after ``since``, proven small before they are broadcast.
+    """UTC dates of samples that arrived after ``since``.
 
     Epoch-aligned buckets divide a day, so a sample's bucket lies on the
     sample's UTC date.
     """
     late = raw.filter(F.col("received_at") > F.lit(as_utc(since)))
-    return small_side(late.select(F.to_date("ts").alias("late_date")).distinct())
+    return late.select(F.to_date("ts").alias("late_date")).distinct()
 
 
 def backfill_buckets(stored: DataFrame, raw: DataFrame, since: dt.datetime, step_seconds: int = 300) -> DataFrame:

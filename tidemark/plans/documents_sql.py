@@ -65,20 +65,3 @@ SELECT doc_id, fetched_at,
        CAST(coalesce(json_array_length(j->'meta'->'matches'), 0) AS INTEGER) AS match_count
 FROM docs
 """
-
-# The stored transport answers each query with its latest successful document.
-METRICS_API_SQL = f"""
-WITH {DOCS_CTE},
-latest AS (
-  SELECT query, arg_max(doc_id, fetched_at) AS doc_id FROM range_docs
-  WHERE json_valid(body) AND (body::JSON->>'status') = 'success' GROUP BY query
-),
-span AS (
-  SELECT min(t) AS lo, max(t) AS hi FROM typed WHERE t IS NOT NULL AND NOT isnan(t) AND abs(t) < 1e12
-)
-SELECT l.query, CAST(t.series_pos AS INTEGER) AS series_pos, t.metric,
-       make_timestamp(CAST(round(t.t * 1e6) AS BIGINT)) AS ts,
-       CASE WHEN isnan(t.v0) OR isinf(t.v0) THEN NULL ELSE t.v0 END AS value
-FROM typed t JOIN latest l USING (doc_id), span
-WHERE t.t IS NOT NULL AND NOT isnan(t.t) AND t.t BETWEEN span.lo AND span.hi
-"""

@@ -17,7 +17,7 @@ from tidemark.operators.features import (
     standardize,
     trend_features,
 )
-from tidemark.operators.gauges import signal_gauges
+from tidemark.operators.gauges import signal_gauges, write_signal_exposition
 from tidemark.operators.signals import (
     forecast_backtest,
     forecast_errors,
@@ -30,6 +30,7 @@ from tidemark.operators.signals import (
 )
 from tidemark.plans.defaults import load_clean, sample_span
 from tidemark.plans.grid import traffic_grid, workload_grid
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 
@@ -125,7 +126,9 @@ def scale_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signal_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposition lines of the five scale gauges per service."""
-    return signal_gauges(scale_signals_job(spark, tables_dir)).drop("pos")
+    gauges = signal_gauges(scale_signals_job(spark, tables_dir))
+    write_signal_exposition(gauges, scratch_path(spark, "signal-gauges"))
+    return gauges.drop("pos")
 
 
 def forecast_residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

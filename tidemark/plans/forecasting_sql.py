@@ -97,7 +97,7 @@ SELECT group_id, make_timestamp(b) AS origin, lags, targets FROM lagged WHERE rn
 EVENTS_CTE = r"""
 matches AS (SELECT DISTINCT match_id, date, trim(kickoff_utc) AS kickoff FROM match_schedule),
 kicks AS (
-  SELECT match_id,
+  SELECT DISTINCT match_id,
          TRY_CAST(try_strptime(date || ' ' || lpad(kickoff, 5, '0'), '%Y-%m-%d %H:%M') AS TIMESTAMP) AS k
   FROM matches
   WHERE regexp_full_match(kickoff, '[0-9]{1,2}:[0-9]{2}') AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -315,9 +315,8 @@ m1 AS (SELECT *, median(value) OVER (PARTITION BY group_id, hod) AS m FROM h),
 m2 AS (SELECT *, abs(value - m) AS dev FROM m1),
 m3 AS (SELECT *, median(dev) OVER (PARTITION BY group_id, hod) AS mad FROM m2),
 wins AS (
-  SELECT match_id, epoch_us(min(ts) FILTER (WHERE event = 'match_start')) - 900000000 AS ws,
-         epoch_us(max(ts) FILTER (WHERE event = 'match_end')) + 1800000000 AS we
-  FROM events GROUP BY match_id
+  SELECT match_id, epoch_us(ts) - 900000000 AS ws, epoch_us(ts) + 8100000000 AS we
+  FROM events WHERE event = 'match_start'
 ),
 scored AS (
   SELECT m3.*, CASE WHEN mad <> 0 AND value IS NOT NULL THEN dev / (1.4826 * mad) END AS score,

@@ -11,6 +11,7 @@ from tidemark.functions import label_or_empty
 from tidemark.operators.alignment import counter_rate, series_sum, step_align
 from tidemark.operators.resample import bucket_mean, gap_fill
 from tidemark.plans.defaults import load_clean, sample_span
+from tidemark.session import scratch_path
 
 CPU_METRIC = "container_cpu_usage_seconds_total"
 MEMORY_METRIC = "container_memory_working_set_bytes"
@@ -104,4 +105,7 @@ def traffic_grid(grid: DataFrame) -> DataFrame:
 def grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workload grids over the whole sample span."""
     start, end = sample_span(spark, tables_dir)
-    return workload_grid(load_clean(spark, tables_dir), start, end)
+    path = scratch_path(spark, "workload-grid")
+    grid = workload_grid(load_clean(spark, tables_dir), start, end)
+    write_grid(grid, path)
+    return spark.read.schema(grid.schema).parquet(path)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.gauges import price_gauges
+from tidemark.operators.gauges import price_gauges, write_price_exposition
 from tidemark.operators.nodes import container_discovery, label_join, pool_addresses, pool_cpu, spot_nodes
 from tidemark.operators.pricing import ondemand_price_join, spot_price_export, spot_price_join, spot_savings
 from tidemark.operators.resample import bucket_mean, gap_fill
@@ -15,6 +15,7 @@ from tidemark.operators.segments import NODE_QUANTILES, segment_tag, segmented_q
 from tidemark.operators.sizing import node_sizing
 from tidemark.plans.defaults import column_span, load_clean, sample_span
 from tidemark.plans.grid import CPU_METRIC, NODE_CPU_METRIC
+from tidemark.session import scratch_path
 from tidemark.sources.catalog import price_catalog_scan
 from tidemark.sources.tables import read_table
 
@@ -69,7 +70,9 @@ def price_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inventory, history, products = _tables(spark, tables_dir, "node_inventory", "spot_price_history", "price_products")
     as_of = inventory_as_of(spark, tables_dir)
     nodes = spot_nodes(inventory, as_of)
-    return price_gauges(spot_price_join(nodes, history, as_of), ondemand_price_join(nodes, price_catalog_scan(products)))
+    gauges = price_gauges(spot_price_join(nodes, history, as_of), ondemand_price_join(nodes, price_catalog_scan(products)))
+    write_price_exposition(gauges, scratch_path(spark, "price-gauges"))
+    return gauges
 
 
 def spot_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

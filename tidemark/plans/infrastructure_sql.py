@@ -202,10 +202,10 @@ FROM busy b JOIN workers w ON b.instance = w.instance WHERE w.n = 1 GROUP BY b.i
 PRICE_GAUGES_SQL = f"""
 WITH {SPOT_NODES_CTE}, {SPOT_PRICE_CTE}, {CATALOG_CTE},
 rows AS (
-  SELECT 'capacity_spot_realtime_price_usd' AS metric, s.node_name, s.instance_type, s.zone, p.price_usd
+  SELECT 'spot_realtime_price_usd' AS metric, s.node_name, s.instance_type, s.zone, p.price_usd
   FROM spot s JOIN current_price p USING (instance_type, zone)
   UNION ALL
-  SELECT 'capacity_ondemand_realtime_price_usd', s.node_name, s.instance_type, s.zone, c.price_usd
+  SELECT 'ondemand_realtime_price_usd', s.node_name, s.instance_type, s.zone, c.price_usd
   FROM spot s JOIN catalog c USING (instance_type) WHERE c.price_usd IS NOT NULL
 )
 SELECT metric, node_name, instance_type, zone, price_usd,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.lookups import small_side
+from tidemark.functions import label_or_empty
 from tidemark.operators.nodes import container_discovery, pool_cpu
 from tidemark.operators.resample import bucket_mean, gap_fill
 from tidemark.operators.segments import NODE_QUANTILES, segment_tag, segmented_quantiles
@@ -16,6 +16,7 @@ from tidemark.operators.sizing import node_sizing, pod_sizing
 from tidemark.plans.defaults import load_clean, sample_span
 from tidemark.plans.grid import workload_sums
 from tidemark.plans.infrastructure import inventory_as_of
+from tidemark.session import checkpoint_dir, scratch_path
 from tidemark.sources.tables import read_table
 
 REPORT_COLUMNS = [
@@ -52,15 +53,17 @@ def sizing_report(
     A target with no live container or no data in the window gets a single
     row with ``resource`` null and a ``skipped`` reason; the others go on.
     Targets are a small configured list with at most one discovered
-    container each, so the discovered side is broadcast into the join with
-    the per-workload sums once the target count is proven small.
+    container each, and only samples of those containers are turned into
+    rates.
     """
     start, end = calendar_bounds(now, zone, lookback_days)
     window = clean.filter(F.col("ts").between(F.lit(start), F.lit(end)))
     found = container_discovery(targets, clean, now)
-    sums = workload_sums(window, start, end).filter(F.col("resource").isin("cpu", "memory"))
+    live = found.filter(F.col("container") != "").select(F.struct("namespace", "container").alias("_live")).distinct()
+    own = F.struct(label_or_empty("labels", "namespace").alias("namespace"), label_or_empty("labels", "container").alias("container"))
+    sums = workload_sums(window.join(live, own == F.col("_live"), "left_semi"), start, end).filter(F.col("resource").isin("cpu", "memory"))
     keyed = sums.join(
-        small_side(found.filter(F.col("container") != "").withColumnRenamed("container", "workload"), bound=targets),
+        found.filter(F.col("container") != "").withColumnRenamed("container", "workload"),
         ["namespace", "workload"],
     ).select(F.col("label").alias("target"), "resource", "ts", "value")
     grid = gap_fill(bucket_mean(keyed, ["target", "resource"]), keys=["target", "resource"])
@@ -106,7 +109,7 @@ def sizing_report(
         F.lit(NODE_TARGET).alias("target"),
         F.lit(NODE_TARGET).alias("report_group"),
         F.lit(None).cast("string").alias("container"),
-        F.lit("cpu").alias("resource"),
+        F.when(F.col("recommended_cores").isNotNull(), F.lit("cpu")).alias("resource"),
         F.lit(None).cast("double").alias("p99"),
         *[F.lit(None).cast("string").alias(c) for c in REPORT_COLUMNS[5:9]],
         "recommended_cores",
@@ -133,87 +136,62 @@ def sizing_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, now = sample_span(spark, tables_dir, ["container_cpu_usage_seconds_total"])
     targets = read_table(spark, tables_dir, "workload_targets")
     inventory = read_table(spark, tables_dir, "node_inventory")
-    return sizing_report(targets, load_clean(spark, tables_dir), inventory, now, as_of=inventory_as_of(spark, tables_dir))
+    report = sizing_report(
+        targets, load_clean(spark, tables_dir), inventory, now, as_of=inventory_as_of(spark, tables_dir)
+    )
+    checkpoint_dir(spark)
+    report = report.checkpoint()
+    write_sizing_report(report, scratch_path(spark, "sizing-report"))
+    return report
+
+
+# Sections in display order: (report group, heading).
+REPORT_SECTIONS = (("worker", "Workloads"), ("system", "Cluster services"), (NODE_TARGET, "Node pool"))
+CLOSING = "Figures are suggestions from past load; no setting has been changed."
 
 
-# Report sections in display order: (report group, heading).
-REPORT_SECTIONS = (("worker", "Worker nodes"), ("system", "System nodes"), (NODE_TARGET, "Spot worker node pool"))
-ADVISORY = "> Advisory only: nothing is applied automatically; review before changing requests or node sizes."
+def _amount(resource, value):
+    """A p99 with a readable unit: millicores for CPU, mebibytes for memory."""
+    cpu = F.concat(F.round(value * 1000).cast("long").cast("string"), F.lit("m"))
+    memory = F.concat(F.round(value / 2**20).cast("long").cast("string"), F.lit("Mi"))
+    return F.coalesce(F.when(resource == "cpu", cpu).otherwise(memory), F.lit("-"))
 
 
-def _dash(c):
-    return F.coalesce(F.col(c).cast("string"), F.lit("-"))
+def _range(low: str, high: str):
+    return F.concat(F.coalesce(F.col(low), F.lit("-")), F.lit(".."), F.coalesce(F.col(high), F.lit("-")))
 
 
 def sizing_report_text(report: DataFrame, lookback_days: int = 7) -> DataFrame:
-    """The sizing report as chat-style text: one row per report section, in display order.
+    """The sizing report as text, one row per section: a line for each target and resource.
 
-    Each target becomes one block (or one line with its skip reason); missing
-    values print as ``-``.  Blocks are gathered per section with an ordered
-    ``collect_list``; a section holds the targets of one group, a list sized
-    by the configured targets, not by the data.
+    A line gives request..limit for peak and off-peak hours and the p99 behind them, or why the target was skipped.
+    The node pool's line gives its p95, from which its size follows with 30% to spare. Missing values print as ``-``.
     """
-    pods = report.filter(F.col("target") != NODE_TARGET)
-    per_target = pods.groupBy("target", "report_group").agg(
-        F.max(F.when(F.col("resource") == "cpu", F.struct(*[F.col(c) for c in REPORT_COLUMNS]))).alias("cpu"),
-        F.max(F.when(F.col("resource") == "memory", F.struct(*[F.col(c) for c in REPORT_COLUMNS]))).alias("mem"),
-        F.first("skipped", ignorenulls=True).alias("skipped"),
+    pod = F.concat(
+        F.col("target"), F.lit(" "), F.col("resource"), F.lit(": peak "),
+        _range("recommended_request", "recommended_limit"), F.lit(", off-peak "),
+        _range("recommended_request_normal", "recommended_limit_normal"),
+        F.lit(" (p99 "), _amount(F.col("resource"), F.col("p99")), F.lit(")"),
     )
-
-    def field(res, name):
-        return F.coalesce(F.col(f"{res}.{name}").cast("string"), F.lit("-"))
-
-    block = F.when(
-        F.col("skipped").isNotNull(), F.format_string("*[%s]* - %s", F.col("target"), F.col("skipped"))
-    ).otherwise(
-        F.concat(
-            F.format_string("*[%s]* `%s segment / %s samples`\n", F.col("target"), field("cpu", "used_segment"),
-                            field("cpu", "match_samples")),
-            F.format_string("  peak CPU p99 `%s` -> request `%s`  limit `%s`\n", field("cpu", "p99"),
-                            field("cpu", "recommended_request"), field("cpu", "recommended_limit")),
-            F.format_string("  off-peak CPU -> request `%s`  limit `%s`\n", field("cpu", "recommended_request_normal"),
-                            field("cpu", "recommended_limit_normal")),
-            F.format_string("  peak memory p99 `%s` -> request `%s`  limit `%s`\n", field("mem", "p99"),
-                            field("mem", "recommended_request"), field("mem", "recommended_limit")),
-            F.format_string("  off-peak memory -> request `%s`  limit `%s`\n",
-                            field("mem", "recommended_request_normal"), field("mem", "recommended_limit_normal")),
-            F.format_string("  autoscaling: size minimum replicas for an off-peak CPU request of `%s` or less",
-                            field("cpu", "recommended_request_normal")),
-        )
+    node = F.format_string(
+        "%s, %.2f cores (p95 %.2f)", F.col("recommended_instance"), F.col("recommended_cores"), F.col("recommended_cores") / 1.3
     )
-    pod_blocks = per_target.select("report_group", "target", block.alias("block"))
-    node = report.filter(F.col("target") == NODE_TARGET).select(
-        "report_group",
-        "target",
-        F.when(F.col("skipped").isNotNull(), F.concat(F.lit("  "), F.col("skipped")))
-        .otherwise(
-            F.format_string(
-                "  %s match-hour samples -> recommended instance `%s` (%s cores)",
-                _dash("match_samples"), _dash("recommended_instance"), _dash("recommended_cores"),
-            )
-        )
-        .alias("block"),
+    line = (
+        F.when(F.col("skipped").isNotNull(), F.concat(F.col("target"), F.lit(": skipped, "), F.col("skipped")))
+        .when(F.col("target") == NODE_TARGET, node)
+        .otherwise(pod)
     )
-    blocks = pod_blocks.unionByName(node)
-    sections = blocks.groupBy("report_group").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("target", "block"))), lambda s: s["block"]), "\n")
-        .alias("body")
+    lines = F.sort_array(F.collect_list(F.struct("target", "resource", line.alias("line"))))
+    sections = report.groupBy("report_group").agg(F.array_join(F.transform(lines, lambda row: row["line"]), "\n").alias("body"))
+    known = report.sparkSession.createDataFrame(
+        [(k, group, title) for k, (group, title) in enumerate(REPORT_SECTIONS)], "position int, report_group string, title string"
     )
-    order = F.lit(len(REPORT_SECTIONS))
-    heading = F.lit(None).cast("string")
-    for i, (group, title) in enumerate(REPORT_SECTIONS):
-        order = F.when(F.col("report_group") == group, F.lit(i)).otherwise(order)
-        heading = F.when(F.col("report_group") == group, F.lit(title)).otherwise(heading)
-    heading = F.coalesce(heading, F.col("report_group"))
-    title = F.lit(f"*Sizing report* (lookback {lookback_days} days)")
-    text = F.concat(F.format_string("*-- %s --*\n", heading), F.col("body"))
-    return sections.select(
-        order.cast("int").alias("position"),
-        "report_group",
-        F.when(order == 0, F.concat(title, F.lit("\n\n"), text)).otherwise(text).alias("text"),
-    ).unionByName(
-        report.sparkSession.createDataFrame([(99, "footer", ADVISORY)], "position int, report_group string, text string")
+    text = F.concat(F.coalesce("title", "report_group"), F.lit(f", last {lookback_days} days\n"), F.col("body"))
+    sections = sections.join(known, "report_group", "left").select(
+        F.coalesce("position", F.lit(len(REPORT_SECTIONS))).alias("position"), "report_group", text.alias("text")
     )
+    closing = report.sparkSession.createDataFrame([(99, "footer", CLOSING)], sections.schema)
+    return sections.unionByName(closing)
 
 
 def write_sizing_text(sections: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ from tidemark.operators.signals import error_metrics, scale_signals
 from tidemark.plans.defaults import load_clean, sample_span
 from tidemark.plans.grid import traffic_grid, workload_grid
 from tidemark.session import checkpoint_dir, scratch_path
+from tidemark.sinks.reports import write_json_records
 from tidemark.sinks.models import latest_models, read_models, resolve_models, write_models
 
 ZONE = "Asia/Seoul"
@@ -205,11 +206,6 @@ def prediction_report(
     )
 
 
-def prediction_gauges(report: DataFrame, signals: DataFrame | None = None) -> DataFrame:
-    """Signal gauge rows of the services that were scored, ready for the push log."""
-    return signals if signals is not None else report
-
-
 def publish_predictions(report: DataFrame, full_signals: DataFrame, out_dir: str, push_log: str, now: dt.datetime) -> None:
     """Write predictions and signals as JSON and append the signal gauges to the push log as one PUT."""
     report.write.mode("overwrite").json(f"{out_dir}/predictions")
@@ -282,7 +278,9 @@ def forecast_predict_hidden_job(spark: SparkSession, tables_dir: str) -> DataFra
 def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily training job at the latest sample time, models stored in a fresh table."""
     now = _now(spark, tables_dir)
-    return training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models"))
+    report = _reliable(training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models")))
+    write_json_records(report, scratch_path(spark, "training-report"))
+    return report
 
 
 def holdout_comparison(clean: DataFrame, now: dt.datetime, models_root: str, zone: str = ZONE) -> DataFrame:
@@ -324,7 +322,12 @@ def prediction_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = load_clean(spark, tables_dir)
     path = scratch_path(spark, "models")
     training_report(clean, now, path).count()
-    return prediction_report(clean, read_models(spark, path), now)
+    report = _reliable(prediction_report(clean, read_models(spark, path), now))
+    scored = report.filter(F.col("skipped").isNull())
+    cores = F.greatest(F.lit(1.0), F.col("predicted_rps_peak_1h") * 1.2 / 200)
+    folder = scratch_path(spark, "predictions")
+    publish_predictions(report, scored.withColumn("required_cpu_cores", cores), folder, f"{folder}/gauge_pushes", now)
+    return report
 
 
 def model_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:

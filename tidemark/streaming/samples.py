@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.lookups import small_side
 from tidemark.session import configure
 from tidemark.sources.samples import CLEAN_COLUMNS, clean_samples, typed_samples
 from tidemark.sources.tables import SCHEMAS
@@ -96,7 +95,7 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
     touched = batch.select("metric", F.to_date("ts").alias("date")).distinct()
     existing = _stored_table(spark, table_path)
     if existing is not None:
-        existing = existing.join(small_side(touched), ["metric", "date"], "left_semi").select(
+        existing = existing.join(touched, ["metric", "date"], "left_semi").select(
             "metric", "labels", "ts", F.col("value").cast("string").alias("value"), "received_at"
         )
         combined = existing.unionByName(
