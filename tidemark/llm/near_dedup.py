@@ -9,7 +9,7 @@ texts cost little more than one arrival for each element.
 
 Texts that agree in all registers of some band are candidates. Equal texts are one text here, and groups of near
 copies aren't expanded into all pairs: members of a large bucket are held against its most central text, and those
-that differ from it go on among themselves.
+that differ from it go on among themselves, their bucket split by a new signature.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from tidemark.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 BANDS, ROWS = 24, 6
+#: Bands and registers of the further signatures that split large buckets.
+SPLIT_BANDS, SPLIT_ROWS = 16, 4
 #: Buckets of at most so many texts are compared pair by pair, and of so many times more in each further turn.
 SMALL_BUCKET = 8
 
@@ -62,13 +64,13 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = BANDS
     return winner
 
 
-def band_keys(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key for each band of the signature; none for an empty set."""
+def band_keys(elements: np.ndarray, weights: np.ndarray, bands: int = BANDS, size: int = ROWS) -> np.ndarray:
+    """One key for each band of a signature with `bands` bands of `size` registers; none for an empty set."""
     if not len(elements):
         return np.zeros(0, np.int64)
-    rows = signature(elements, weights).reshape(BANDS, ROWS)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for k in range(ROWS):
+    rows = signature(elements, weights, bands * size).reshape(bands, size)
+    keys = np.arange(bands, dtype=np.uint64)
+    for k in range(size):
         keys = mixed(keys * _ARRIVAL + rows[:, k])
     return keys.view(np.int64)
 
@@ -137,6 +139,26 @@ def _candidates(shared: DataFrame, small: int, threshold: float) -> tuple[DataFr
     return few.union(starred).distinct(), led
 
 
+def _split(entries: DataFrame, involved: DataFrame, turn: int) -> DataFrame:
+    """Splits the buckets of `entries` by the bands of a new signature, independent of all before.
+
+    Texts that are alike meet again in some part of their bucket; those that met by chance rarely do, so that a large
+    bucket of different texts need not be compared pair by pair.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for text in batch.column("text").to_pylist():
+                elements, weights = weighted_shingles(text)
+                keys.append(band_keys(mixed(elements + np.uint64(turn)), weights, SPLIT_BANDS, SPLIT_ROWS))
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(keys, pa.list_(pa.int64()))], ["digest", "parts"])
+
+    signed = involved.join(entries.select("digest").distinct(), "digest").mapInArrow(sign, "digest binary, parts array<long>")
+    parts = entries.join(signed, "digest").select("band", "digest", "weight", F.explode("parts").alias("part"))
+    return parts.select(F.xxhash64("band", "part").alias("band"), "digest", "weight")
+
+
 def _verify(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -177,7 +199,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     texts.select("digest", "text").join(wanted, "digest").groupBy("digest").agg(F.first("text").alias("text")).write.parquet(path)
     involved = documents.sparkSession.read.parquet(path)
 
-    links, small = None, SMALL_BUCKET
+    links, small, turn = None, SMALL_BUCKET, 0
     while True:
         pairs, led = _candidates(shared, small, threshold)
         pairs = pairs.checkpoint()
@@ -192,7 +214,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         entries = led.join(linked, ["digest", "leader"], "left_anti").select("band", "digest", "weight").checkpoint()
         if entries.isEmpty():
             break
-        shared, small = _shared(entries), small * SMALL_BUCKET
+        turn += 1
+        shared, small = _shared(_split(entries, involved, turn)), small * SMALL_BUCKET
 
     labels = connected_components(links).withColumnRenamed("node", "digest")
     labelled = signed.select("doc_id", "digest").join(labels, "digest", "left")
