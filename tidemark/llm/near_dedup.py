@@ -28,7 +28,7 @@ from tidemark.session import checkpoint_dir, scratch_path
 WORDS = 5
 BANDS, ROWS = 24, 6
 #: Bands and registers of the further signatures that split large buckets.
-SPLIT_BANDS, SPLIT_ROWS = 16, 4
+SPLIT_BANDS, SPLIT_ROWS = 20, 6
 #: Buckets of at most so many texts are compared pair by pair, and of so many times more in each further turn.
 SMALL_BUCKET = 8
 
