@@ -1,0 +1,30 @@
+"""A micro-batch replayed after its job stopped while it was replacing the clean table's partitions."""
+
+from pyspark.sql import functions as F
+
+from tests.helpers import at, naive_utc, raw_samples
+from tidemark.streaming.samples import latest_sample_time, read_clean_table, upsert_clean_batch
+
+
+def _times(spark, table):
+    return sorted(naive_utc(row["ts"]) for row in read_clean_table(spark, table).collect())
+
+
+def test_replay_restores_rows_that_a_half_replaced_partition_lost(spark, tmp_path):
+    table, staging = str(tmp_path / "clean"), str(tmp_path / "staging")
+    early = raw_samples(spark, [("cpu", {"pod": "a"}, s, "1", s) for s in (0, 60)])
+    late = raw_samples(spark, [("cpu", {"pod": "a"}, 120, "1", 120)])
+    upsert_clean_batch(early, 0, table, staging)
+    upsert_clean_batch(late, 1, table, staging)
+    whole = [naive_utc(at(s)) for s in (0, 60, 120)]
+    assert _times(spark, table) == whole
+
+    # the stopped rewrite has left only the new row in the partition
+    lost = spark.read.parquet(table).where(F.col("ts") == F.lit(at(120))).collect()
+    kept = spark.createDataFrame(lost, spark.read.parquet(table).schema)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric", "date").parquet(table)
+    assert _times(spark, table) == whole[2:]
+
+    upsert_clean_batch(late, 1, table, staging)
+    assert _times(spark, table) == whole
+    assert naive_utc(latest_sample_time(spark, table, at(0))) == whole[2]

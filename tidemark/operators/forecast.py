@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import (
@@ -316,49 +316,54 @@ def predict_numpy(lags: np.ndarray, origin_s: float, params: np.ndarray, mean: f
 def forecast_predict_grid(grid: DataFrame, models: DataFrame, step_seconds: int = 300) -> DataFrame:
     """The same forecasts as :func:`forecast_predict`, computed from the grid itself.
 
-    The trend-seasonal base is evaluated once per bucket instead of at 48
-    offsets per origin; lagged residuals and target bases are then window
-    offsets over the group's buckets (the grid has no holes, so positions are
-    times).  Only targets past the end of the grid evaluate the base formula.
+    The trend-seasonal base is evaluated once per bucket, and for the 12
+    buckets after each series' last, instead of at 48 offsets per origin;
+    lagged residuals and target bases are then window offsets over the
+    group's buckets (the grid has no holes, so positions are times).  Only
+    those two numbers per bucket are shuffled and sorted: the autoregression's
+    parameters join after the window.
     """
-    from pyspark.sql import Window
+    m = linear_models(models)
+    ends = grid.groupBy("group_id").agg(F.max("bucket").alias("last"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(N_FORECASTS)))
+    later = ends.select("group_id", "last", ahead.alias("h")).select(
+        "group_id",
+        F.timestamp_add("SECOND", F.col("h") * F.lit(step_seconds), F.col("last")).alias("bucket"),
+        F.lit(None).cast("double").alias("value"),
+        F.lit(True).alias("later"),
+    )
+    buckets = grid.select("group_id", "bucket", "value", F.lit(False).alias("later")).unionByName(later)
 
-    m = linear_models(models).select(
+    curve = m.select(
         "group_id",
-        F.col("params").alias("p"),
-        F.col("mean").alias("m_mean"),
-        F.col("sd").alias("m_sd"),
+        F.slice("params", 1, AR_OFFSET).alias("p"),
+        "mean",
+        "sd",
         (F.unix_micros("t_min") / 1e6).alias("t0"),
         (F.unix_micros("t_max") / 1e6).alias("t1"),
     )
-    p, mean, sd, t0, t1 = F.col("p"), F.col("m_mean"), F.col("m_sd"), F.col("t0"), F.col("t1")
-    rows = grid.select("group_id", "bucket", "value").join(m, "group_id")
-    s = F.unix_micros("bucket") / 1e6
-    rows = rows.withColumn("base", _base_at(s, p, mean, sd, t0, t1))
-    rows = rows.withColumn("r", (F.col("value") - F.col("base")) / sd)
+    base = _base_at(F.unix_micros("bucket") / 1e6, F.col("p"), F.col("mean"), F.col("sd"), F.col("t0"), F.col("t1"))
+    rows = buckets.join(curve, "group_id").withColumn("base", base)
+    rows = rows.select("group_id", "bucket", "later", "base", ((F.col("value") - F.col("base")) / F.col("sd")).alias("r"))
+
     w = Window.partitionBy("group_id").orderBy("bucket")
-    resid = F.array(*[F.lag("r", k).over(w) for k in range(N_LAGS - 1, 0, -1)], F.col("r"))
-    ahead = F.array(
-        *[
-            F.coalesce(F.lead("base", h).over(w), _base_at(s + F.lit(float(h * step_seconds)), p, mean, sd, t0, t1))
-            for h in range(1, N_FORECASTS + 1)
-        ]
-    )
-    rows = rows.select(
-        "group_id", "bucket", "p", "m_sd", resid.alias("resid"), ahead.alias("ahead"), F.row_number().over(w).alias("rn")
-    ).filter(F.col("rn") >= N_LAGS)
-    rows = rows.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(N_FORECASTS))))
+    origins = rows.select(
+        "group_id",
+        "bucket",
+        "later",
+        F.array(*[F.lag("r", k).over(w) for k in range(N_LAGS - 1, 0, -1)], F.col("r")).alias("resid"),
+        F.array(*[F.lead("base", h).over(w) for h in range(1, N_FORECASTS + 1)]).alias("ahead"),
+        F.row_number().over(w).alias("rn"),
+    ).filter((F.col("rn") >= N_LAGS) & ~F.col("later"))
+
+    head = m.select("group_id", F.slice("params", AR_OFFSET + 1, N_FORECASTS * N_LAGS).alias("ar"), "sd")
     h = F.col("step")
-    ar = F.aggregate(
-        F.sequence(F.lit(0), F.lit(N_LAGS - 1)),
-        F.lit(0.0),
-        lambda acc, i: acc + F.get(p, F.lit(AR_OFFSET) + (h - 1) * F.lit(N_LAGS) + i) * F.get(F.col("resid"), i),
-    )
-    yhat = F.get(F.col("ahead"), h - 1) + F.col("m_sd") * ar
-    return rows.select(
+    weighted = F.zip_with(F.slice("ar", (h - 1) * N_LAGS + 1, F.lit(N_LAGS)), F.col("resid"), lambda a, r: a * r)
+    step = F.explode(F.sequence(F.lit(1), F.lit(N_FORECASTS)))
+    return origins.join(head, "group_id").withColumn("step", step).select(
         "group_id",
         F.col("bucket").alias("origin_ts"),
         h.cast("int").alias("step"),
         F.timestamp_add("SECOND", h * F.lit(step_seconds), F.col("bucket")).alias("target_ts"),
-        yhat.alias("yhat"),
+        (F.get("ahead", h - 1) + F.col("sd") * F.aggregate(weighted, F.lit(0.0), lambda x, y: x + y)).alias("yhat"),
     )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.gauges import price_gauges, write_price_exposition
+from tidemark.operators.gauges import append_pushes, price_gauges, price_pushes, write_price_exposition
 from tidemark.operators.nodes import container_discovery, label_join, pool_addresses, pool_cpu, spot_nodes
 from tidemark.operators.pricing import ondemand_price_join, spot_price_export, spot_price_join, spot_savings
 from tidemark.operators.resample import bucket_mean, gap_fill
@@ -59,10 +59,21 @@ def ondemand_price_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spot_price_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spot and on-demand price and the hourly saving of every running spot node."""
+    """Spot and on-demand price and the hourly saving of every running spot node; the prices are published."""
     inventory, history, products = _tables(spark, tables_dir, "node_inventory", "spot_price_history", "price_products")
     as_of = inventory_as_of(spark, tables_dir)
-    return spot_price_export(spot_nodes(inventory, as_of), history, price_catalog_scan(products), as_of)
+    return export_prices(inventory, history, products, as_of, scratch_path(spark, "price-pushes"))
+
+
+def export_prices(
+    inventory: DataFrame, history: DataFrame, products: DataFrame, as_of: dt.datetime, push_log: str
+) -> DataFrame:
+    """Prices of the running spot nodes, appended to the push log as one PUT; without such nodes nothing is pushed."""
+    nodes, catalog = spot_nodes(inventory, as_of), price_catalog_scan(products)
+    if not nodes.isEmpty():
+        gauges = price_gauges(spot_price_join(nodes, history, as_of), ondemand_price_join(nodes, catalog))
+        append_pushes(price_pushes(gauges, as_of), push_log)
+    return spot_price_export(nodes, history, catalog, as_of)
 
 
 def price_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:

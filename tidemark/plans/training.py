@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.features import MIN_VALIDATE, N_LAGS, history_gate, holdout_split, lag_features
 from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
-from tidemark.operators.gauges import push_rows, signal_gauges
+from tidemark.operators.gauges import append_pushes, signal_pushes
 from tidemark.operators.hidden_ar import forecast_fit_hidden, forecast_predict_hidden
 from tidemark.operators.selection import as_utc, calendar_bounds
 from tidemark.operators.signals import error_metrics, scale_signals
@@ -210,22 +210,7 @@ def publish_predictions(report: DataFrame, full_signals: DataFrame, out_dir: str
     """Write predictions and signals as JSON and append the signal gauges to the push log as one PUT."""
     report.write.mode("overwrite").json(f"{out_dir}/predictions")
     full_signals.write.mode("overwrite").json(f"{out_dir}/scale_signals")
-    gauges = signal_gauges(full_signals).select(
-        F.col("gauge").alias("metric"),
-        F.create_map(
-            F.lit("target"),
-            F.when(F.col("gauge").contains("cpu") | F.col("gauge").contains("nodes"), F.lit("karpenter")).otherwise(
-                F.lit("keda")
-            ),
-            F.lit("namespace"),
-            F.col("namespace"),
-            F.lit("service"),
-            F.col("service"),
-        ).alias("labels"),
-        "value",
-        F.concat_ws("-", "namespace", "service").alias("instance"),
-    )
-    push_rows(gauges, "scale-signals", F.col("instance"), "PUT", now).write.mode("append").parquet(push_log)
+    append_pushes(signal_pushes(full_signals, now), push_log)
 
 
 def _now(spark: SparkSession, tables_dir: str) -> dt.datetime:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.selection import as_utc
 from tidemark.session import configure
 from tidemark.sources.samples import CLEAN_COLUMNS, clean_samples, typed_samples
 from tidemark.sources.tables import SCHEMAS
@@ -78,18 +80,54 @@ def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
         raise
 
 
+def latest_sample_time(spark: SparkSession, table_path: str, known: dt.datetime) -> dt.datetime:
+    """The greatest sample time in the clean table, given one that it holds; earlier dates aren't read."""
+    table = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
+    (latest,) = table.filter(F.col("date") >= F.to_date(F.lit(as_utc(known)))).agg(F.max("ts")).first()
+    return latest
+
+
 def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root: str) -> None:
     """Merge one micro-batch into the clean table partitioned by metric and UTC date.
 
     Only the (metric, date) partitions the batch touches are read, merged with
     the batch under the clean-table rule and rewritten.  The rule is
-    associative and idempotent, so replaying a batch after a failure gives
-    the same table.  The merged partitions are first written to a staging
-    folder of this batch, because a table cannot be overwritten while it is
-    being read.  The rewrite is rebalanced by (metric, date), so adaptive
-    execution splits a busy metric's day across tasks.
+    associative and idempotent.  The merged partitions are first written to a
+    staging folder of this batch, because a table cannot be overwritten while
+    it is being read.  If the job stops during the rewrite, the replayed batch
+    takes its finished staging instead of merging with a half-replaced table.
+    The rewrite is rebalanced by (metric, date), so adaptive execution splits
+    a busy metric's day across tasks.
     """
     spark = batch.sparkSession
+    staging = os.path.join(staging_root, f"batch-{batch_id}")
+    finished = os.path.join(staging_root, f"finished-{batch_id}")
+    if not _holds_rows(spark, finished):
+        _merged_partitions(batch, table_path).write.mode("overwrite").parquet(staging)
+        spark.range(1).write.mode("overwrite").parquet(finished)
+    (
+        spark.read.schema(CLEAN_TABLE_SCHEMA)
+        .parquet(staging)
+        .hint("rebalance", "metric", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("metric", "date")
+        .parquet(table_path)
+    )
+
+
+def _holds_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.schema("id bigint").parquet(path).isEmpty()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def _merged_partitions(batch: DataFrame, table_path: str) -> DataFrame:
+    """The (metric, date) partitions that a batch touches, merged with it."""
+    spark = batch.sparkSession
     incoming = clean_samples(batch)
     # deduplication keeps one row per (series, ts), so the raw batch has the same (metric, date) set
     touched = batch.select("metric", F.to_date("ts").alias("date")).distinct()
@@ -104,16 +142,7 @@ def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging
         merged = clean_samples(combined)
     else:
         merged = incoming
-    staging = os.path.join(staging_root, f"batch-{batch_id}")
-    merged.withColumn("date", F.to_date("ts")).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.hint("rebalance", "metric", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric", "date")
-        .parquet(table_path)
-    )
+    return merged.withColumn("date", F.to_date("ts"))
 
 
 def start_ingest_stream(
@@ -131,6 +160,7 @@ def start_ingest_stream(
 
 
 __all__ = [
+    "latest_sample_time",
     "read_clean_table",
     "sample_stream",
     "start_bucket_stream",

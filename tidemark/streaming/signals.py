@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.gauges import push_rows, signal_gauges
+from tidemark.operators.gauges import signal_pushes
 from tidemark.operators.selection import as_utc
 from tidemark.plans.training import JOB_MODEL, prediction_report
 from tidemark.sinks.models import read_models
-from tidemark.streaming.samples import read_clean_table, upsert_clean_batch
+from tidemark.streaming.samples import latest_sample_time, read_clean_table, upsert_clean_batch
 
 HISTORY = dt.timedelta(hours=4)
 PREDICTION_SCHEMA = (
@@ -42,7 +42,9 @@ def score_batch(
     staging_root: str,
     model: str = JOB_MODEL,
 ) -> None:
-    """Merge one micro-batch, then run the inference job at the batch's latest sample time.
+    """Merge one micro-batch, then run the inference job at the latest sample time of the clean table.
+
+    A batch of late samples only therefore doesn't move the clock back.
 
     Predictions and the gauges they publish are stored under the batch id,
     so a replay after a failure rewrites the same rows.  ``model`` names the
@@ -53,7 +55,7 @@ def score_batch(
     if latest is None:
         return
     upsert_clean_batch(batch, batch_id, clean_table, staging_root)
-    now = as_utc(latest)
+    now = as_utc(latest_sample_time(spark, clean_table, latest))
     recent = read_clean_table(spark, clean_table).filter(
         F.col("ts").between(F.lit(now - HISTORY), F.lit(now))
     )
@@ -73,13 +75,7 @@ def score_batch(
         "recommended_nodes",
         "current_rps",
     )
-    gauges = signal_gauges(signals).select(
-        F.col("gauge").alias("metric"),
-        F.create_map(F.lit("namespace"), F.col("namespace"), F.lit("service"), F.col("service")).alias("labels"),
-        "value",
-        F.concat_ws("-", "namespace", "service").alias("instance"),
-    )
-    pushes = push_rows(gauges, "scale-signals", F.col("instance"), "PUT", now)
+    pushes = signal_pushes(signals, now)
     _write_for_batch(pushes.withColumn("batch_id", F.lit(batch_id).cast("long")), os.path.join(out_dir, "pushes"))
 
 
