@@ -88,11 +88,14 @@ def _digest(text: str = "text") -> F.Column:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [weighted_shingles(text) for text in batch.column("text").to_pylist()]
-        bands = pa.array([band_keys(*weighted) for weighted in sets], pa.list_(pa.int64()))
-        weights = pa.array([float(weighted[1].sum()) for weighted in sets])
+        bands, totals = [], []
+        for text in batch.column("text"):  # one text's runs at a time, however long the batch's texts are
+            elements, weights = weighted_shingles(text.as_py())
+            bands.append(band_keys(elements, weights))
+            totals.append(float(weights.sum()))
+        columns = [pa.array(totals, pa.float64()), pa.array(bands, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("digest"), weights, bands], ["doc_id", "digest", "weight", "bands"]
+            [batch.column("doc_id"), batch.column("digest"), *columns], ["doc_id", "digest", "weight", "bands"]
         )
 
 
@@ -149,8 +152,8 @@ def _split(entries: DataFrame, involved: DataFrame, turn: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = []
-            for text in batch.column("text").to_pylist():
-                elements, weights = weighted_shingles(text)
+            for text in batch.column("text"):
+                elements, weights = weighted_shingles(text.as_py())
                 keys.append(band_keys(mixed(elements + np.uint64(turn)), weights, SPLIT_BANDS, SPLIT_ROWS))
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(keys, pa.list_(pa.int64()))], ["digest", "parts"])
 
@@ -171,9 +174,9 @@ def _verify(threshold: float):
             return known[text]
 
         for batch in batches:
-            pairs = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
-            alike = pa.array([similarity(shingles(a), shingles(b)) >= threshold for a, b in pairs], pa.bool_())
-            yield batch.select(["a", "b"]).filter(alike)
+            pairs = zip(batch.column("text_a"), batch.column("text_b"), strict=True)
+            alike = [similarity(shingles(a.as_py()), shingles(b.as_py())) >= threshold for a, b in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return verify
 
