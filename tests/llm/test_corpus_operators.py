@@ -39,15 +39,7 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_copies_are_found_as_by_comparing_all_pairs(spark):
-    texts = []
-    for k in range(12):
-        words = prose(k, 120).split()
-        for copy in range(5):
-            changed = list(words)
-            for at in random.Random(copy).sample(range(120), copy):
-                changed[at] = f"new{copy}"
-            texts.append(" ".join(changed))
+def assert_classes_as_by_all_pairs(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
     sets, parent = [near_dedup.weighted_shingles(text) for text in texts], list(range(len(texts)))
@@ -57,6 +49,28 @@ def test_near_copies_are_found_as_by_comparing_all_pairs(spark):
                 old, new = sorted((parent[a], parent[b]), reverse=True)
                 parent = [new if x == old else x for x in parent]
     assert found == dict(enumerate(parent))
+    return parent
+
+
+def test_near_copies_are_found_as_by_comparing_all_pairs(spark):
+    texts = []
+    for k in range(12):
+        words = prose(k, 120).split()
+        for copy in range(5):
+            changed = list(words)
+            for at in random.Random(copy).sample(range(120), copy):
+                changed[at] = f"new{copy}"
+            texts.append(" ".join(changed))
+    assert_classes_as_by_all_pairs(spark, texts)
+
+
+def test_edited_copies_of_copies_are_in_the_class_of_a_large_group(spark):
+    original, copies, edited, draw = prose(1, 120).split(), [], [], random.Random(1)
+    for copy in range(150):
+        first, *further = draw.sample(range(5, 115), 3)
+        copies.append([f"new{copy}" if k == first else word for k, word in enumerate(original)])
+        edited.append([f"other{copy}" if k in further else word for k, word in enumerate(copies[-1])])
+    assert set(assert_classes_as_by_all_pairs(spark, [" ".join(words) for words in [original, *copies, *edited]])) == {0}
 
 
 def test_signatures_estimate_similarity():

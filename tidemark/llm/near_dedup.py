@@ -8,8 +8,9 @@ weighted sets. An element is dropped as soon as its next arrival comes later tha
 texts cost little more than one arrival for each element.
 
 Texts that agree in all registers of some band are candidates. Equal texts are one text here, and groups of near
-copies aren't expanded into all pairs: members of a large bucket are held against its most central text, and those
-that differ from it go on among themselves, their bucket split by a new signature.
+copies aren't expanded into all pairs: members of a large bucket are first held against its most central text. Then only
+pairs from classes that aren't joined yet are of interest. A bucket is done when all its members are in one class or all
+such pairs are compared; until those are few enough, the whole bucket is split by a new signature.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ WORDS = 5
 BANDS, ROWS = 24, 6
 #: Bands and registers of the further signatures that split large buckets.
 SPLIT_BANDS, SPLIT_ROWS = 20, 6
-#: Buckets of at most so many texts are compared pair by pair, and of so many times more in each further turn.
+#: Buckets of at most so many texts are compared pair by pair. Larger ones are if that takes fewer than half so many pairs
+#: for each member, and so many times more in each further turn.
 SMALL_BUCKET = 8
 
 _ARRIVAL = np.uint64(0xD6E8FEB86659FD93)
@@ -105,41 +107,68 @@ def _comparable(one: F.Column, other: F.Column, threshold: float) -> F.Column:
     return (one["weight"] >= least * other["weight"]) & (other["weight"] >= least * one["weight"])
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """The entries (band, digest) of bands that several texts have, with the number of `members`."""
-    sizes = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return entries.join(sizes, "band").checkpoint()
+def _shared(entries: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The entries (band, digest, weight) of bands whose texts aren't all in one class by `labels` (without: all differ).
 
-
-def _candidates(shared: DataFrame, small: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs to verify from shared entries, and the entries of large buckets with their leader.
-
-    The leader of a large bucket is the text that meets the most others over all its buckets: near copies of one
+    Adds each text's class `label`, how many of the band's texts are of its `own` class, the number of the band's
+    `members`, and how many of them there are `apart` from a member on average.
+    """
+    if labels is None:
+        sizes = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+        found = entries.join(sizes, "band").select("*", F.col("digest").alias("label"), F.lit(1).cast("long").alias("own"))
+        return found.withColumn("apart", F.col("members") - 1.0).checkpoint()
+    known = entries.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
+    known = known.select("band", "digest", "weight", F.coalesce("label", "digest").alias("label")).checkpoint()
+    own = known.groupBy("band", "label").agg(F.count("*").alias("own"))
+    sizes = own.groupBy("band").agg(F.sum("own").alias("members"), F.sum(F.col("own") * F.col("own")).alias("same"))
+    sizes = sizes.where("same < members * members")
+    found = known.join(sizes, "band").join(own, ["band", "label"])
+    return found.select(
+        "band", "digest", "weight", "members", "label", "own", (F.col("members") - F.col("same") / F.col("members")).alias("apart")
+    ).checkpoint()
+
+
+def _candidates(shared: DataFrame, limit: int, threshold: float) -> DataFrame:
+    """Pairs to verify: all of different classes in bands with less than `limit` apart, else those with a leader.
+
+    The leader is, of the band's smallest class, the text that meets the most others over all bands: near copies of one
     original meet the original more often than each other.
     """
     few = (
-        shared.where(F.col("members") <= small)
+        shared.where(F.col("members") <= SMALL_BUCKET)
         .groupBy("band")
-        .agg(F.sort_array(F.collect_list(F.struct("digest", "weight"))).alias("group"))
+        .agg(F.sort_array(F.collect_list(F.struct("digest", "weight", "label"))).alias("group"))
         .select("group")
         .distinct()
         .select("group", F.posexplode("group").alias("k", "one"))
         .select(
             F.col("one.digest").alias("a"),
             F.explode(
-                F.filter(F.expr("slice(group, k + 2, size(group))"), lambda other: _comparable(F.col("one"), other, threshold))
+                F.filter(
+                    F.expr("slice(group, k + 2, size(group))"),
+                    lambda other: (other["label"] != F.col("one.label")) & _comparable(F.col("one"), other, threshold),
+                )
             ).alias("other"),
         )
         .select("a", F.col("other.digest").alias("b"))
     )
-    large = shared.where(F.col("members") > small)
+    large = shared.where(F.col("members") > SMALL_BUCKET)
+    one = F.struct("digest", "weight", "label").alias("one")
+
+    some = large.where(F.col("apart") < limit)
+    main = some.groupBy("band").agg(F.max(F.struct("own", "label"))["label"].alias("main"))
+    others = some.join(main, "band").where("label != main").select("band", "main", F.struct("digest", "weight", "label").alias("other"))
+    crossed = some.select("band", one).join(others, "band").where("one.label = main or one.label != other.label and one.digest < other.digest")
+
     met = shared.groupBy("digest").agg(F.sum("members").alias("met"))
-    leaders = large.join(met, "digest").groupBy("band").agg(F.max(F.struct("met", "digest", "weight")).alias("leader"))
-    led = large.join(leaders, "band").where(F.col("digest") != F.col("leader.digest"))
-    alike = led.where(_comparable(F.struct("weight"), F.col("leader"), threshold))
-    led = led.select("band", "digest", "weight", F.col("leader.digest").alias("leader"))
-    starred = alike.select(F.least("digest", "leader.digest").alias("a"), F.greatest("digest", "leader.digest").alias("b"))
-    return few.union(starred).distinct(), led
+    many = large.where(F.col("apart") >= limit)
+    leader = F.max(F.struct(-F.col("own"), "met", "digest", "weight", "label")).alias("other")
+    leaders = many.join(met, "digest").groupBy("band").agg(leader)
+    led = many.select("band", one).join(leaders, "band").where("one.label != other.label")
+
+    pairs = crossed.select("one", "other").union(led.select("one", F.struct("other.digest", "other.weight", "other.label")))
+    pairs = pairs.where(_comparable(F.col("one"), F.col("other"), threshold))
+    return few.union(pairs.select(F.least("one.digest", "other.digest"), F.greatest("one.digest", "other.digest"))).distinct()
 
 
 def _split(entries: DataFrame, involved: DataFrame, turn: int) -> DataFrame:
@@ -202,10 +231,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     texts.select("digest", "text").join(wanted, "digest").groupBy("digest").agg(F.first("text").alias("text")).write.parquet(path)
     involved = documents.sparkSession.read.parquet(path)
 
-    links, small, turn = None, SMALL_BUCKET, 0
+    links, limit, turn = None, SMALL_BUCKET, 0
     while True:
-        pairs, led = _candidates(shared, small, threshold)
-        pairs = pairs.checkpoint()
+        pairs = _candidates(shared, limit, threshold).checkpoint()
         found = (
             pairs.join(involved.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
             .join(involved.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
@@ -213,14 +241,17 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
             .checkpoint()
         )
         links = found if links is None else links.union(found)
-        linked = found.select("a", "b").union(found.select("b", "a")).toDF("digest", "leader")
-        entries = led.join(linked, ["digest", "leader"], "left_anti").select("band", "digest", "weight").checkpoint()
+        labels = connected_components(links)
+        entries = shared.where(F.col("apart") >= limit).select("band", "digest", "weight")
         if entries.isEmpty():
             break
-        turn += 1
-        shared, small = _shared(_split(entries, involved, turn)), small * SMALL_BUCKET
+        turn, limit, shared = turn + 1, limit * SMALL_BUCKET, _shared(entries, labels)
+        if shared.isEmpty():
+            break
+        split = _split(shared.where(F.col("apart") >= limit), involved, turn)
+        shared = shared.where(F.col("apart") < limit).unionByName(_shared(split, labels))
 
-    labels = connected_components(links).withColumnRenamed("node", "digest")
+    labels = labels.withColumnRenamed("node", "digest")
     labelled = signed.select("doc_id", "digest").join(labels, "digest", "left")
     labelled = labelled.select("doc_id", "digest", F.coalesce("label", "digest").alias("label"))
     classes = labelled.groupBy("label").agg(F.min("doc_id").alias("class_id"))
