@@ -97,6 +97,16 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, odd):
     assert decontamination.benchmark_leaks(odd, benchmark).count() == 0
 
 
+def test_edited_copy_of_an_item_that_occurs_twice_is_found(spark):
+    item = prose(100, 59)
+    benchmark = spark.createDataFrame([(1, item), (2, item)], "item_id long, text string")
+    words = item.split()
+    words[30] = "changed"
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {' '.join(words)} {prose(2, 50)}")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, benchmark).collect()
+    assert sorted((r["item_id"], round(r["similarity"], 6)) for r in found) == [(1, round(50 / 60, 6)), (2, round(50 / 60, 6))]
+
+
 def test_licence_notices(spark, odd):
     docs = spark.createDataFrame(
         [(1, prose(1, 40) + "\nReleased under the MIT License."), (2, "licensed under cc-by-nc 4.0"), (3, prose(3, 40))], "doc_id long, text string"

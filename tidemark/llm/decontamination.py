@@ -68,7 +68,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
 
     `documents` needs doc_id and text, `benchmark` item_id and text; other columns don't matter. Similarity is the
     weight of shared five-word runs by that of all runs of item and window, where a run that several items hold weighs
-    less. Null texts count as empty. Items of fewer than five words can't be told from chance and are left out; items
+    less, and a run of the window alone as much as the item's runs on average. Null texts count as empty. Items of fewer than five words can't be told from chance and are left out; items
     with equal words are all reported.
     """
     checkpoint_dir(documents.sparkSession)
@@ -96,7 +96,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     shared = F.filter("runs", lambda entry: F.array_contains("hashes", entry["run"]))
     compared = compared.select(
         "doc_id", F.col("passage_id").alias("item_id"), F.col("start").alias("start_word"), F.col("size").alias("words"),
-        (_weight(shared) / (_weight(F.col("runs")) + F.size("hashes") - F.size(shared))).alias("similarity"),
+        (_weight(shared) / _weight(F.col("runs")) / (1 + (F.size("hashes") - F.size(shared)) / F.size("runs"))).alias("similarity"),
     )
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "words"))
     found = compared.where(F.col("similarity") >= threshold - 1e-9).groupBy("doc_id", "item_id").agg(best.alias("best"))
