@@ -14,6 +14,7 @@ from tidemark.llm import (
     licenses,
     mixing,
     near_dedup,
+    page_tree,
     quality,
     sharding,
     toxicity,
@@ -185,3 +186,8 @@ def test_page_text(spark):
     texts = [r["text"] for r in html_extraction.extract_text(pages).orderBy("page_id").collect()]
     assert texts[0] == "Title & more\nFirst bold paragraph of the text, long enough.\nSecond one goes on."
     assert texts[1] == ""
+
+
+def test_page_whose_head_has_no_end_tag():
+    for page in ("<head><title>T</title><meta charset=utf-8><body><p>Some text", "<head><title>T</title><p>Some text", "<head><title>T</title>Some text"):
+        assert [node.text for node in page_tree.parse_page(page) if node.text] == ["Some text"]

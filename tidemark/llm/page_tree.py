@@ -19,6 +19,8 @@ UNREAD = frozenset("head title script style noscript template iframe object svg
 #: Elements whose content is text up to their end tag, whatever it looks like.
 RAW = frozenset("script style title textarea iframe noscript xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that can stand in a page's head. Any other, and text, ends the head, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html body article main section div nav header footer aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table "
@@ -75,6 +77,8 @@ def parse_page(page: str) -> list[Node]:
 
     def read(text: str) -> None:
         nonlocal linked
+        if stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not unread:
             text = html.unescape(text)
             pieces.append(text)
@@ -93,6 +97,8 @@ def parse_page(page: str) -> list[Node]:
                     flush()
                 close(depth)
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            close(len(stack) - 1)
         if tag in BLOCKS:
             flush()
             ends, within = _CLOSES.get(tag, (set(), set()))
