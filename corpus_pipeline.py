@@ -17,15 +17,15 @@ from tidemark.llm.sharding import shuffle_into_shards
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
-#: Texts less like every language than this are not prose of any of them.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters and those that resemble none of the corpus's languages."""
+    """Drops documents without letters.
+
+    How near a text is to its language doesn't count: short texts in scripts with many characters are far from every
+    profile, however clean they are.
+    """
     found = identify_languages(docs, learn_profiles(docs), "_language")
-    known = (F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).drop("_language")
+    return found.where(F.col("_language.lang") != UNDETERMINED).drop("_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     decontamination,
     fingerprints,
@@ -191,3 +192,11 @@ def test_page_text(spark):
 def test_page_whose_head_has_no_end_tag():
     for page in ("<head><title>T</title><meta charset=utf-8><body><p>Some text", "<head><title>T</title><p>Some text", "<head><title>T</title>Some text"):
         assert [node.text for node in page_tree.parse_page(page) if node.text] == ["Some text"]
+
+
+def test_short_texts_in_a_script_with_many_characters_stay(spark):
+    draw, letters = random.Random(1), [chr(0x4E00 + k) for k in range(3000)]
+    shares = [1 / (k + 10) for k in range(3000)]
+    rows = [(k, "".join(draw.choices(letters, shares, k=30 if k < 20 else 600)), "zh") for k in range(120)]
+    docs = spark.createDataFrame([*rows, (120, "?!", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 120
