@@ -109,6 +109,14 @@ def test_edited_copy_of_an_item_that_occurs_twice_is_found(spark):
     assert sorted((r["item_id"], round(r["similarity"], 6)) for r in found) == [(1, round(50 / 60, 6)), (2, round(50 / 60, 6))]
 
 
+def test_texts_shorter_than_an_item_are_found(spark):
+    # the longest words, by which places are sought, stand in the part that is cut off
+    item = f"{prose(100, 44)} {' '.join(f'longestwords{k}' for k in range(10))}"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(item.split()[:44])), (2, " ".join(item.split()[:43]))], "doc_id long, text string")
+    assert [(r["doc_id"], r["similarity"]) for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [(1, 0.8)]
+
+
 def test_licence_notices(spark, odd):
     docs = spark.createDataFrame(
         [(1, prose(1, 40) + "\nReleased under the MIT License."), (2, "licensed under cc-by-nc 4.0"), (3, prose(3, 40))], "doc_id long, text string"

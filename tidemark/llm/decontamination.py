@@ -1,6 +1,6 @@
 """Finding benchmark items inside documents by SimHash and exact similarity.
 
-Windows as long as an item get a 64-bit SimHash of their five-word runs. Fingerprints are cut into one block more than
+Windows as long as an item, placed where text and item share a run, get a 64-bit SimHash of their five-word runs. Fingerprints are cut into one block more than
 the Hamming radius, so two fingerprints within the radius agree in at least one whole block, and blocks are joined by
 equality. Candidates within the radius are then compared exactly, by the weight of the runs they share.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.passages import anchors, run_hashes, windows
+from tidemark.llm.passages import anchors, run_hash, run_hashes, windows
 from tidemark.llm.text import word_array
 from tidemark.session import checkpoint_dir
 
@@ -78,7 +78,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
     runs = items.select("passage_id", F.explode("hashes").alias("run"))
     weights = runs.groupBy("run").agg((F.lit(1.0) / F.countDistinct("passage_id")).alias("weight"))
     weighed = runs.join(weights, "run").groupBy("passage_id").agg(F.collect_list(F.struct("run", "weight")).alias("runs"))
-    anchored = anchors(items.drop("hashes"), WORDS, 2 * threshold / (1 + threshold)).checkpoint()
+    by_run = F.map_from_entries("runs")
+    weighty = items.drop("hashes").join(weighed, "passage_id").withColumn("weights", F.transform(
+        F.sequence(F.lit(0), F.size("words") - WORDS), lambda start: by_run[run_hash(F.col("words"), start, WORDS)]
+    ))
+    anchored = anchors(weighty, WORDS, threshold).checkpoint()
     prints = items.select("passage_id", simhash(F.col("hashes")).alias("item_print")).checkpoint()
     known = (
         anchored.join(prints, "passage_id")

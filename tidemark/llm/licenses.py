@@ -30,8 +30,9 @@ def scan_licenses(
     table = table.select("passage_id", "family", "license", word_array(F.col("text")).alias("words"))
     known = table.select("passage_id", "family", "license", run_hashes(F.col("words"), BIGRAM).alias("pairs"))
 
-    found = windows(documents, anchors(table, BIGRAM, threshold), BIGRAM)
     least = threshold / (2 - threshold)
+    equal = F.array_repeat(F.lit(1.0), F.size("words") - BIGRAM + 1)
+    found = windows(documents, anchors(table.withColumn("weights", equal), BIGRAM, least), BIGRAM)
     found = found.where(F.size("window") - 1 >= F.floor((F.col("size") - 1) * least)).join(F.broadcast(known), "passage_id")
     found = found.withColumn("own", run_hashes(F.col("window"), BIGRAM))
     common = F.size(F.array_intersect("own", "pairs"))

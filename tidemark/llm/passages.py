@@ -1,7 +1,8 @@
 """Finding where texts may hold a given passage: windows as long as the passage, placed where the two share words.
 
-A window that is similar enough to a passage of the same length can lack only a few of the passage's word runs. So it
-holds at least one of any few more of them, the passage's anchors, and only windows around anchors need a look.
+A window that is similar enough to a passage can lack only a part of the weight of the passage's word runs, also where
+the text is shorter than the passage. So it holds at least one of any runs that weigh more than that part, the passage's
+anchors, and only windows around anchors need a look.
 """
 
 from __future__ import annotations
@@ -30,24 +31,33 @@ def run_hashes(words: Column, length: int) -> Column:
 
 
 def anchors(passages: DataFrame, length: int, needed: float) -> DataFrame:
-    """The anchor runs of each passage (`passage_id`, `words`): `anchor`, `offset`, `size` and `drift`.
+    """The anchor runs of each passage (`passage_id`, `words`, `weights` of its runs): `anchor`, `offset`, `size`, `drift`.
 
-    `needed` is the share of a passage's runs that a similar window must hold. Runs with the most letters are chosen,
-    as they are the rarest. `drift` is by how many words an anchor may have moved inside a similar window.
+    `needed` is the share of the runs' weight that a similar window must hold. A repeated run weighs once. The
+    heaviest runs are chosen, and of equal ones those with the most letters, as they are the rarest. `drift` is by how many words an anchor may have
+    moved inside a similar window.
     """
     runs = F.size("words") - length + 1
     missing = F.floor(runs * (1 - needed) + 1e-9).cast("int")
-    starts = F.sequence(F.lit(0), runs - 1)
+    keys = F.transform(F.sequence(F.lit(0), runs - 1), lambda start: run_hash(F.col("words"), start, length))
+    once = F.transform("weights", lambda weight, at: F.when(F.array_position("keys", F.get("keys", at)) == at + 1, weight).otherwise(0.0))
+    lacking = F.aggregate("once", F.lit(0.0), lambda total, weight: total + weight) * (1 - needed) + 1e-9
 
-    def ranked(start: Column) -> Column:
+    def ranked(weight: Column, start: Column) -> Column:
         letters = F.length(F.array_join(F.slice("words", start + 1, F.lit(length)), ""))
-        return F.named_struct(F.lit("rank"), -letters, F.lit("start"), start)
+        return F.struct((-weight).alias("rank"), (-letters).alias("letters"), start.alias("start"))
 
-    chosen = F.slice(F.array_sort(F.transform(starts, ranked)), 1, missing + 1)
-    return passages.where(runs > 0).select(
+    def choose(chosen: Column, run: Column) -> Column:
+        more = F.struct((chosen["weight"] - run["rank"]).alias("weight"), F.array_append(chosen["starts"], run["start"]).alias("starts"))
+        return F.when(chosen["weight"] > F.col("lacking"), chosen).otherwise(more)
+
+    none = F.struct(F.lit(0.0).alias("weight"), F.array().cast("array<int>").alias("starts"))
+    some = passages.where(runs > 0).withColumn("keys", keys).withColumn("once", once).select(
         "passage_id", F.size("words").alias("size"), F.floor(missing / length).cast("int").alias("drift"), "words",
-        F.explode(F.transform(chosen, lambda run: run["start"])).alias("offset"),
-    ).select("passage_id", "size", "drift", "offset", run_hash(F.col("words"), F.col("offset"), length).alias("anchor"))
+        lacking.alias("lacking"), F.array_sort(F.transform("once", ranked)).alias("ranked"),
+    )
+    chosen = some.select("passage_id", "size", "drift", "words", F.explode(F.aggregate("ranked", none, choose)["starts"]).alias("offset"))
+    return chosen.select("passage_id", "size", "drift", "offset", run_hash(F.col("words"), F.col("offset"), length).alias("anchor"))
 
 
 def windows(documents: DataFrame, anchored: DataFrame, length: int) -> DataFrame:
