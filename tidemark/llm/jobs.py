@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, fingerprints, html_extraction, language, licenses, mixing, near_dedup, quality, sharding, toxicity
+from tidemark.llm import (
+    decontamination,
+    divergence,
+    fingerprints,
+    html_extraction,
+    language,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
 from tidemark.llm.text import held_out
 from tidemark.sources.tables import read_table
 
@@ -99,3 +114,40 @@ def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     texts = html_extraction.extract_text(read_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark a source."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences_job(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 1,024 tokens; ids are given as checksums.
+
+    `tokenizers` is the folder of tokenizer files, by default what TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """The longest periodic run of each text, and checksums of all its runs and of the text without repeats."""
+    longest = F.array_max(
+        F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("back"), (-run["period"]).alias("brief")))
+    )
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    found = collapsed.withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.brief")).alias("period"),
+        F.expr("1000 * longest.length div -longest.brief").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
