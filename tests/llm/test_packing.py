@@ -16,12 +16,13 @@ SCHEMA = "doc_id long, text string, ids string, key int, place double"
 
 @pytest.fixture(scope="module")
 def tokenizer_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
-def plain(tokenizer_path):
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+def plain():
+    """Another implementation of the same vocabulary."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     return tokenizer
 
@@ -40,7 +41,8 @@ def test_ids_are_the_tokenizers_own(tokenizer_path, plain):
     odd = "aZé日ß  \t\n\r  ''s1٣½!?<|>_-́👍\x1c\x85"
     texts = ["".join(draw.choices(odd, k=draw.randint(0, 60))) for _ in range(2000)]
     texts += ["<|endoftext|>", "I'll  say   it's\n\n\n fine \n", " " * 5000 + "x", "a" * 5000, ""]
-    encoder = packing.PieceEncoder(tokenizer_path)
+    texts += ["a" + " \n" * 30_000 + end for end in ("x", "\n", "?", "")] + [" " * 2_000_000 + "x"]
+    encoder = packing.ByteTokenizer(tokenizer_path)
     for text in texts:
         assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text[:80]
 

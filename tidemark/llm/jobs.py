@@ -126,7 +126,7 @@ def packed_sequences_job(spark: SparkSession, tables_dir: str, tokenizers: str |
 
     `tokenizers` is the folder of tokenizer files, by default what TOKENIZER_DIR names.
     """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"

@@ -8,21 +8,20 @@ documents.
 
 from __future__ import annotations
 
+import base64
 import functools
-import itertools
-import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tidemark.llm.text import in_small_batches
 from tidemark.session import scratch_path
 
 #: Token that ends every document.
@@ -31,46 +30,40 @@ FEATURES, DIMENSIONS, BITS = 4096, 6, 10
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 #: How byte-level tokenizers split a text before they merge bytes.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-_KNOWN_PIECES = 1 << 19
-_WORDS_AT_ONCE = 1 << 14
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for the splitting pattern, which looks ahead.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+_ROWS_AT_ONCE = 1 << 14
 
 
-class PieceEncoder:
-    """Token ids of whole texts by a byte-level tokenizer, which sees each different piece of text once.
-
-    Such a tokenizer never merges across pieces, so their ids joined are the text's. Strings of special tokens are
-    ordinary text.
-    """
+class ByteTokenizer:
+    """Token ids of whole texts by a byte-level vocabulary with merge ranks. Strings of special tokens are ordinary text."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        parts = json.loads(self.tokenizer.to_str())
-        splitter = parts["pre_tokenizer"] or {}
-        if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space"):
-            raise ValueError(f"{path} isn't a plain byte-level tokenizer")
-        self.known: dict[str, list[int]] = {}
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.size = len(ranks)
+        self.texts = tiktoken.Encoding("texts", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        pieces = _PIECES.findall(text)
-        new = list({piece for piece in pieces if piece not in self.known})
-        if len(self.known) + len(new) > _KNOWN_PIECES:
-            self.known = {}
-            new = list(set(pieces))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((piece, one.ids) for piece, one in zip(some, encoded, strict=True))
-        return np.fromiter(itertools.chain.from_iterable(map(self.known.__getitem__, pieces)), np.uint32)
+        parts, at = [], 0
+        for space in _LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+            # its last character belongs to the word that follows
+            end = space.end() - (space.end() < len(text))
+            parts += [self._encode(self.texts, text[at : space.start()]), self._encode(self.pieces, text[space.start() : end])]
+            at = end
+        parts.append(self._encode(self.texts, text[at:]))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+    @staticmethod
+    def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+        return encoding.encode_to_numpy(text, disallowed_special=())
 
 
 @functools.cache
-def _encoder(path: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    return PieceEncoder(path)
+def _tokenizer(path: str) -> ByteTokenizer:
+    return ByteTokenizer(path)
 
 
 @functools.cache
@@ -115,12 +108,12 @@ def hilbert_index(places: np.ndarray, bits: int) -> np.ndarray:
 
 def _tokenize(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
-        small = encoder.tokenizer.get_vocab_size() <= 1 << 16
-        for batch in batches:
+        tokenizer = _tokenizer(path)
+        small = tokenizer.size <= 1 << 16
+        for batch in in_small_batches(batches):
             packed, places = [], []
             for text in batch.column("text"):
-                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(END))
+                ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(END))
                 places.append(project(ids))
                 packed.append(ids.astype("<u2" if small else "<u4").tobytes())
             columns = [batch.column("doc_id"), pa.array([small] * len(packed)), pa.array(packed, pa.binary()), pa.array(places, pa.list_(pa.float64()))]
@@ -150,7 +143,7 @@ def _pack(length: int):
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, PIECE_COLUMNS)
 
-        for batch in batches:
+        for batch in in_small_batches(batches):
             kind = batch.column("doc_id").type
             for doc_id, small, packed in zip(batch.column("doc_id"), batch.column("small"), batch.column("ids"), strict=True):
                 ids = np.frombuffer(packed.as_py(), "<u2" if small.as_py() else "<u4").astype("<u4")
@@ -162,7 +155,7 @@ def _pack(length: int):
                     if used == length:
                         close(held)
                         held, used = [], 0
-                    if len(rows) >= _WORDS_AT_ONCE:
+                    if len(rows) >= _ROWS_AT_ONCE:
                         yield written()
         while used:  # what is left fills sequences whose length is a power of two, which need no padding
             size = 1 << used.bit_length() - 1
@@ -184,7 +177,8 @@ def _pack(length: int):
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024) -> DataFrame:
     """Packs all documents into sequences of at most `length` tokens, neighbours along the curve together.
 
-    `tokenizer` is the path of a byte-level tokenizer's JSON file, which every task reads. A document is its token ids
+    `tokenizer` is the path of a byte-level tokenizer's ranks file (a base64 token and its rank in each line), which every
+    task reads. A document is its token ids
     and the id `END`; it is cut wherever a sequence is full. Returns a row for each piece: `doc_id`, `start` (the
     document's tokens before it), `length`, `ids` (little-endian unsigned 32-bit), `doc_tokens` (of the whole document),
     `sequence_id` and `offset` (the tokens before it in the sequence). Every sequence is full, but for the last ones of

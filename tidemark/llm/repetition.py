@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import in_small_batches
 from tidemark.session import scratch_path
 
 #: A run has at least so many periods, and at least so many words.
@@ -118,7 +119,7 @@ def fragments(octave: int, first: int, words: np.ndarray) -> list[tuple[int, int
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         counts, texts, tiles = [], [], []
         for text in batch.column("text"):
             words = (text.as_py() or "").encode().split()  # bytes are split at ASCII white space alone
@@ -133,7 +134,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["row", "period", "start", "end"]
-    for batch in batches:
+    for batch in in_small_batches(batches):
         found = [
             (tile["row"], *fragment)
             for tile in batch.to_pylist()
@@ -144,7 +145,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         texts = []
         for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
             words = text.as_py().encode().split()
@@ -174,7 +175,7 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     kind = dict(texts.dtypes)["doc_id"]
     path = scratch_path(spark, "repetition")
     tiled = texts.mapInArrow(_read, f"doc_id {kind}, words long, text string, tiles {_TILES}")
-    tiled.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    tiled.withColumn("row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     stored = spark.read.parquet(path)
 
     tiles = stored.select("row", F.inline("tiles")).repartition("row", "octave", "first")

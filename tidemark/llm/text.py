@@ -5,8 +5,10 @@ from __future__ import annotations
 import functools
 import re
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +100,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(total)
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows`, so that a task holds few texts as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training: a fifth of them, by a checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
