@@ -3,11 +3,12 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import at, naive_utc, raw_samples
-from tidemark.streaming.samples import latest_sample_time, read_clean_table, upsert_clean_batch
+from tidemark.sources.samples import read_clean_samples
+from tidemark.streaming.samples import latest_sample_time, upsert_clean_batch
 
 
 def _times(spark, table):
-    return sorted(naive_utc(row["ts"]) for row in read_clean_table(spark, table).collect())
+    return sorted(naive_utc(row["ts"]) for row in read_clean_samples(spark, table).collect())
 
 
 def test_replay_restores_rows_that_a_half_replaced_partition_lost(spark, tmp_path):

@@ -53,12 +53,12 @@ def test_pool_without_addresses_falls_back_to_all_nodes(spark):
 
 
 def test_label_join_skips_and_reports_instances_of_several_nodes(spark):
-    clean = _counters(spark, {"one": 0.5, "shared": 1.0, "unknown": 1.0})
-    inventory = _inventory(spark, [("a", "p", "one", "1"), ("b", "p", "shared", "2"), ("c", "p", "shared", "3")])
+    clean = _counters(spark, {"10.0.19.1:9100": 0.5, "shared:9100": 1.0, "10.0.19.10:9100": 1.0, ":9100": 1.0})
+    inventory = _inventory(spark, [("a", "p", "ip-10-0-19-1", "1"), ("b", "p", "shared", "2"), ("c", "p", "shared", "3"), ("d", "p", "", "4")])
     joined = label_join(clean, inventory, at(600), at(600), at(600)).collect()
-    assert [(row["instance"], row["cores"]) for row in joined] == [("one", pytest.approx(0.5))]
+    assert [(row["instance"], row["cores"]) for row in joined] == [("10.0.19.1:9100", pytest.approx(0.5))]
     conflicts = label_join_conflicts(inventory, at(600)).collect()
-    assert [(row["instance"], row["n_nodes"]) for row in conflicts] == [("shared", 2)]
+    assert [(row["instance"], row["n_nodes"]) for row in conflicts] == [("shared:9100", 2)]
 
 
 @pytest.mark.parametrize("size", [1, 10, 30, 100])

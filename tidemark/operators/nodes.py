@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import label_or_empty
@@ -113,18 +113,17 @@ def pool_cpu(
     return summed.select(F.lit(pool).alias("pool"), "ts", "cores", F.lit(not has_addresses).alias("used_fallback"))
 
 
-def worker_instances(
-    inventory: DataFrame, as_of: dt.datetime, staleness: dt.timedelta = STALENESS, instance_format: str = "{hostname}"
-) -> DataFrame:
+def exporter_instance(hostname: Column) -> Column:
+    """The exporter address of a host: ``ip-10-0-19-1`` gives ``10.0.19.1:9100``, any other name itself with the port."""
+    address = F.regexp_replace(hostname, r"^ip-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)\z", "$1.$2.$3.$4")
+    return F.when(hostname != "", F.concat(address, F.lit(f":{NODE_EXPORTER_PORT}")))
+
+
+def worker_instances(inventory: DataFrame, as_of: dt.datetime, staleness: dt.timedelta = STALENESS) -> DataFrame:
     """``(instance, n_nodes)`` of running worker nodes, the instance derived from the hostname label."""
     workers = running_nodes(inventory, as_of, staleness).filter(_label(ROLE) == F.lit("worker"))
-    prefix, _, suffix = instance_format.partition("{hostname}")
-    instance = F.concat(F.lit(prefix), _label(HOSTNAME), F.lit(suffix))
-    return (
-        workers.filter(_label(HOSTNAME).isNotNull())
-        .groupBy(instance.alias("instance"))
-        .agg(F.count("*").alias("n_nodes"))
-    )
+    named = workers.select(exporter_instance(_label(HOSTNAME)).alias("instance")).filter(F.col("instance").isNotNull())
+    return named.groupBy("instance").agg(F.count("*").alias("n_nodes"))
 
 
 def label_join(
@@ -136,7 +135,6 @@ def label_join(
     step: dt.timedelta = dt.timedelta(minutes=5),
     range_: dt.timedelta = dt.timedelta(minutes=5),
     staleness: dt.timedelta = STALENESS,
-    instance_format: str = "{hostname}",
 ) -> DataFrame:
     """Busy cores per worker instance: counter rates joined many-to-one to node labels.
 
@@ -144,16 +142,14 @@ def label_join(
     is listed by :func:`label_join_conflicts`.
     """
     rates = busy_cpu_rates(clean, start, end, step, range_)
-    unique = worker_instances(inventory, as_of, staleness, instance_format).filter(F.col("n_nodes") == 1)
+    unique = worker_instances(inventory, as_of, staleness).filter(F.col("n_nodes") == 1)
     matched = rates.join(unique.select("instance"), "instance")
     return matched.groupBy("instance", "ts").agg(F.sum("rate").alias("cores"))
 
 
-def label_join_conflicts(
-    inventory: DataFrame, as_of: dt.datetime, staleness: dt.timedelta = STALENESS, instance_format: str = "{hostname}"
-) -> DataFrame:
+def label_join_conflicts(inventory: DataFrame, as_of: dt.datetime, staleness: dt.timedelta = STALENESS) -> DataFrame:
     """Instances whose label side matches more than one running worker node."""
-    return worker_instances(inventory, as_of, staleness, instance_format).filter(F.col("n_nodes") > 1)
+    return worker_instances(inventory, as_of, staleness).filter(F.col("n_nodes") > 1)
 
 
 def container_discovery(

@@ -30,7 +30,7 @@ from tidemark.operators.signals import (
 )
 from tidemark.plans.defaults import load_clean, sample_span
 from tidemark.plans.grid import traffic_grid, workload_grid
-from tidemark.session import scratch_path
+from tidemark.session import checkpointed, scratch_path
 from tidemark.sources.tables import read_table
 
 
@@ -126,7 +126,7 @@ def scale_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signal_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposition lines of the five scale gauges per service."""
-    gauges = signal_gauges(scale_signals_job(spark, tables_dir))
+    gauges = checkpointed(signal_gauges(scale_signals_job(spark, tables_dir)))
     write_signal_exposition(gauges, scratch_path(spark, "signal-gauges"))
     return gauges.drop("pos")
 

@@ -108,4 +108,4 @@ def grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "workload-grid")
     grid = workload_grid(load_clean(spark, tables_dir), start, end)
     write_grid(grid, path)
-    return spark.read.schema(grid.schema).parquet(path)
+    return spark.read.schema(grid.schema).parquet(path).select(*grid.columns)

@@ -15,7 +15,7 @@ from tidemark.operators.segments import NODE_QUANTILES, segment_tag, segmented_q
 from tidemark.operators.sizing import node_sizing
 from tidemark.plans.defaults import column_span, load_clean, sample_span
 from tidemark.plans.grid import CPU_METRIC, NODE_CPU_METRIC
-from tidemark.session import scratch_path
+from tidemark.session import checkpointed, scratch_path
 from tidemark.sources.catalog import price_catalog_scan
 from tidemark.sources.tables import read_table
 
@@ -81,7 +81,8 @@ def price_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inventory, history, products = _tables(spark, tables_dir, "node_inventory", "spot_price_history", "price_products")
     as_of = inventory_as_of(spark, tables_dir)
     nodes = spot_nodes(inventory, as_of)
-    gauges = price_gauges(spot_price_join(nodes, history, as_of), ondemand_price_join(nodes, price_catalog_scan(products)))
+    ondemand = ondemand_price_join(nodes, price_catalog_scan(products))
+    gauges = checkpointed(price_gauges(spot_price_join(nodes, history, as_of), ondemand))
     write_price_exposition(gauges, scratch_path(spark, "price-gauges"))
     return gauges
 

@@ -192,8 +192,9 @@ LABEL_JOIN_SQL = f"""
 WITH {BUSY_RATES_CTE},
 {LATEST_SNAPSHOT_CTE},
 workers AS (
-  SELECT labels['kubernetes.io/hostname'] AS instance, count(*) AS n FROM running
-  WHERE labels['role'] = 'worker' AND labels['kubernetes.io/hostname'] IS NOT NULL GROUP BY 1
+  SELECT regexp_replace(labels['kubernetes.io/hostname'], '^ip-([0-9]+)-([0-9]+)-([0-9]+)-([0-9]+)$',
+                        '\\1.\\2.\\3.\\4') || ':9100' AS instance, count(*) AS n FROM running
+  WHERE labels['role'] = 'worker' AND labels['kubernetes.io/hostname'] != '' GROUP BY 1
 )
 SELECT b.instance, make_timestamp(b.t_us) AS ts, sum(b.rate) AS cores
 FROM busy b JOIN workers w ON b.instance = w.instance WHERE w.n = 1 GROUP BY b.instance, b.t_us

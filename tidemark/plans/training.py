@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import label_or_empty
 from tidemark.operators.features import MIN_VALIDATE, N_LAGS, history_gate, holdout_split, lag_features
 from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
 from tidemark.operators.gauges import append_pushes, signal_pushes
@@ -15,10 +16,11 @@ from tidemark.operators.hidden_ar import forecast_fit_hidden, forecast_predict_h
 from tidemark.operators.selection import as_utc, calendar_bounds
 from tidemark.operators.signals import error_metrics, scale_signals
 from tidemark.plans.defaults import load_clean, sample_span
-from tidemark.plans.grid import traffic_grid, workload_grid
-from tidemark.session import checkpoint_dir, scratch_path
+from tidemark.plans.grid import TRAFFIC_METRIC, traffic_grid, workload_grid
+from tidemark.session import checkpointed, scratch_path
 from tidemark.sinks.reports import write_json_records
 from tidemark.sinks.models import latest_models, read_models, resolve_models, write_models
+from tidemark.sources.tables import read_table
 
 ZONE = "Asia/Seoul"
 # Autoregressive heads of the traffic model: 12 linear maps, or the hidden-layer network.
@@ -58,12 +60,6 @@ def local_date(now: dt.datetime, zone: str = ZONE) -> dt.date:
     return as_utc(now).astimezone(ZoneInfo(zone)).date()
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """Materialize a reused intermediate in the shared checkpoint folder, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def training_report(
     clean: DataFrame,
     now: dt.datetime,
@@ -80,7 +76,7 @@ def training_report(
     picks the autoregressive head (``"linear"`` or ``"hidden"``).
     """
     start, end = calendar_bounds(now, zone, lookback_days)
-    grid = _reliable(traffic_window_grid(clean, start, end))
+    grid = checkpointed(traffic_window_grid(clean, start, end))
     return grid_training_report(grid, start, end, local_date(now, zone), models_path, val_days, model)
 
 
@@ -132,18 +128,22 @@ def prediction_report(
     now: dt.datetime,
     history: dt.timedelta = dt.timedelta(hours=4),
     model: str = JOB_MODEL,
+    services: DataFrame | None = None,
 ) -> DataFrame:
     """Next-hour horizon and scale signals per service from the latest model and recent history.
 
+    ``services`` (``group_id``) lists further services to report, such as those that are silent now.
+
     Services without a model or with under 36 buckets of history are
     reported as skipped, with the other outputs null.  ``model`` names the
     head the stored models were fitted with.
     """
     _check_model(model)
     end = as_utc(now)
-    grid = _reliable(traffic_window_grid(clean, end - history, end))
+    grid = checkpointed(traffic_window_grid(clean, end - history, end))
     gate = history_gate(grid)
-    groups = gate.select("group_id").unionByName(models.select("group_id")).distinct()
+    groups = gate.select("group_id").union(models.select("group_id"))
+    groups = (groups if services is None else groups.union(services.select("group_id"))).distinct()
     resolved = resolve_models(models, groups)
     have = resolved.filter(F.col("error").isNull())
 
@@ -206,6 +206,13 @@ def prediction_report(
     )
 
 
+def known_services(samples: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every service that a request counter up to ``now`` names, as ``group_id``; missing labels read as empty."""
+    counted = samples.filter((F.col("metric") == TRAFFIC_METRIC) & (F.col("ts") <= F.lit(as_utc(now))))
+    name = F.concat_ws("/", label_or_empty("labels", "namespace"), label_or_empty("labels", "service"))
+    return counted.select(name.alias("group_id")).distinct()
+
+
 def publish_predictions(report: DataFrame, full_signals: DataFrame, out_dir: str, push_log: str, now: dt.datetime) -> None:
     """Write predictions and signals as JSON and append the signal gauges to the push log as one PUT."""
     report.write.mode("overwrite").json(f"{out_dir}/predictions")
@@ -222,7 +229,9 @@ def fit_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One traffic model per series, fitted on the 30 local days before the latest sample."""
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
-    return forecast_fit(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    path = scratch_path(spark, "models")
+    write_models(forecast_fit(traffic_window_grid(load_clean(spark, tables_dir), start, end)), path, local_date(now))
+    return read_models(spark, path).drop("train_date")
 
 
 def model_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +250,8 @@ def forecast_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-step forecasts from every origin of every traffic series, with freshly fitted models."""
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
-    grid = _reliable(traffic_window_grid(load_clean(spark, tables_dir), start, end))
-    return forecast_predict_grid(grid, _reliable(forecast_fit(grid)))
+    grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    return forecast_predict_grid(grid, checkpointed(forecast_fit(grid)))
 
 
 def fit_hidden_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,14 +265,14 @@ def forecast_predict_hidden_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Twelve-step forecasts from every origin of every traffic series with freshly fitted hidden-layer models."""
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
-    grid = _reliable(traffic_window_grid(load_clean(spark, tables_dir), start, end))
-    return forecast_predict_hidden(grid, _reliable(forecast_fit_hidden(grid)))
+    grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    return forecast_predict_hidden(grid, checkpointed(forecast_fit_hidden(grid)))
 
 
 def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily training job at the latest sample time, models stored in a fresh table."""
     now = _now(spark, tables_dir)
-    report = _reliable(training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models")))
+    report = checkpointed(training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models")))
     write_json_records(report, scratch_path(spark, "training-report"))
     return report
 
@@ -278,7 +287,7 @@ def holdout_comparison(clean: DataFrame, now: dt.datetime, models_root: str, zon
     """
     errors = ("mae", "rmse", "mape")
     start, end = calendar_bounds(now, zone, 30)
-    grid = _reliable(traffic_window_grid(clean, start, end))
+    grid = checkpointed(traffic_window_grid(clean, start, end))
     day = local_date(now, zone)
 
     def report(model: str) -> DataFrame:
@@ -307,7 +316,8 @@ def prediction_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = load_clean(spark, tables_dir)
     path = scratch_path(spark, "models")
     training_report(clean, now, path).count()
-    report = _reliable(prediction_report(clean, read_models(spark, path), now))
+    services = known_services(read_table(spark, tables_dir, "metric_samples"), now)
+    report = checkpointed(prediction_report(clean, read_models(spark, path), now, services=services))
     scored = report.filter(F.col("skipped").isNull())
     cores = F.greatest(F.lit(1.0), F.col("predicted_rps_peak_1h") * 1.2 / 200)
     folder = scratch_path(spark, "predictions")

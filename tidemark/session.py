@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -53,6 +53,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared checkpoint folder from then on."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def builder(master: str = "local[*]", partitions: int = 8) -> SparkSession.Builder:
     """A session builder with the defaults used by the command line and tests."""
     return (

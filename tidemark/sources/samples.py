@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_entries, clean_labels, parse_number, series_id
 
 CLEAN_COLUMNS = ["series_id", "metric", "labels", "ts", "value", "received_at"]
+CLEAN_TABLE_SCHEMA = (
+    "series_id string, labels map<string,string>, ts timestamp, value double, received_at timestamp, "
+    "metric string, date date"
+)
 
 
 def typed_samples(raw: DataFrame) -> DataFrame:
@@ -88,3 +92,8 @@ def write_clean_samples(clean: DataFrame, path: str) -> None:
         .partitionBy("metric", "date")
         .parquet(path)
     )
+
+
+def read_clean_samples(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean table."""
+    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)

@@ -12,15 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.selection import as_utc
 from tidemark.session import configure
-from tidemark.sources.samples import CLEAN_COLUMNS, clean_samples, typed_samples
+from tidemark.sources.samples import CLEAN_TABLE_SCHEMA, clean_samples, typed_samples
 from tidemark.sources.tables import SCHEMAS
 
-CLEAN_TABLE_SCHEMA = (
-    "series_id string, labels map<string,string>, ts timestamp, value double, received_at timestamp, "
-    "metric string, date date"
-)
-
-
 def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw samples as a stream from a folder that receives Parquet files."""
     configure(spark)
@@ -66,10 +60,6 @@ def start_bucket_stream(
     return writer.start(table_path)
 
 
-def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path).select(*CLEAN_COLUMNS)
-
-
 def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The clean table as stored, or None before the first batch has written it."""
     try:
@@ -161,7 +151,6 @@ def start_ingest_stream(
 
 __all__ = [
     "latest_sample_time",
-    "read_clean_table",
     "sample_stream",
     "start_bucket_stream",
     "start_ingest_stream",

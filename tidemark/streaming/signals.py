@@ -13,7 +13,8 @@ from tidemark.operators.gauges import signal_pushes
 from tidemark.operators.selection import as_utc
 from tidemark.plans.training import JOB_MODEL, prediction_report
 from tidemark.sinks.models import read_models
-from tidemark.streaming.samples import latest_sample_time, read_clean_table, upsert_clean_batch
+from tidemark.sources.samples import read_clean_samples
+from tidemark.streaming.samples import latest_sample_time, upsert_clean_batch
 
 HISTORY = dt.timedelta(hours=4)
 PREDICTION_SCHEMA = (
@@ -56,7 +57,7 @@ def score_batch(
         return
     upsert_clean_batch(batch, batch_id, clean_table, staging_root)
     now = as_utc(latest_sample_time(spark, clean_table, latest))
-    recent = read_clean_table(spark, clean_table).filter(
+    recent = read_clean_samples(spark, clean_table).filter(
         F.col("ts").between(F.lit(now - HISTORY), F.lit(now))
     )
     report = prediction_report(recent, read_models(spark, models_path), now, HISTORY, model)
