@@ -5,10 +5,12 @@ import os
 
 import pytest
 
+from tests.helpers import at, raw_samples
 from tidemark.plans.defaults import load_clean, sample_span
-from tidemark.plans.training import prediction_report, score_grid, training_report
+from tidemark.plans.training import known_services, prediction_report, score_grid, training_report
 from tidemark.session import scratch_path
-from tidemark.sinks.models import read_models
+from tidemark.sinks.models import MODEL_TABLE_SCHEMA, read_models
+from tidemark.sources.samples import clean_samples
 
 
 @pytest.mark.parametrize("model", ["linear", "hidden"])
@@ -35,6 +37,19 @@ def test_training_then_inference(spark, data_root, model):
     assert all(r["horizon"] is None for r in predictions if r["skipped"] is not None)
 
 
+def test_silent_services_are_reported(spark):
+    rows = [("http_requests_total", {"namespace": "shop", "service": name}, s, "1", s) for name, s in (("old", 0), ("new", 90_000))]
+    samples = raw_samples(spark, [*rows, ("cpu", {"service": "none"}, 0, "1", 0), ("http_requests_total", {}, 0, "1", 0)])
+    services = known_services(samples, at(50_000))
+    assert {r["group_id"] for r in services.collect()} == {"shop/old", "/"}
+    report = prediction_report(clean_samples(samples), read_models_of_none(spark), at(50_000), services=services).collect()
+    assert {(r["namespace"], r["service"]): r["skipped"] for r in report} == dict.fromkeys([("shop", "old"), ("", "")], "no model for this service")
+
+
+def read_models_of_none(spark):
+    return spark.createDataFrame([], MODEL_TABLE_SCHEMA)
+
+
 def test_unknown_head_is_refused(spark):
     with pytest.raises(ValueError):
         score_grid(spark.range(1), spark.range(1), model="tree")
@@ -58,7 +73,7 @@ def test_micro_batch_scoring_equals_the_batch_job(spark, data_root):
     raw = read_table(spark, tables, "metric_samples")
     batch = raw.filter(F.col("ts").between(F.lit(now - HISTORY), F.lit(now)))
     out = scratch_path(spark, "signals-out")
-    score_batch(batch, 7, scratch_path(spark, "clean"), models_path, out, scratch_path(spark, "staging"), "hidden")
+    score_batch(batch, 7, scratch_path(spark, "samples"), models_path, out, "hidden")
     streamed = read_predictions(spark, out).drop("batch_id")
     expected = prediction_report(clean.filter(F.col("ts").between(F.lit(now - HISTORY), F.lit(now))), models, now,
                                  HISTORY, "hidden")

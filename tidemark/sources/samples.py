@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import clean_entries, clean_labels, parse_number, series_id
+from tidemark.functions import clean_entries, parse_number, series_id
 
 CLEAN_COLUMNS = ["series_id", "metric", "labels", "ts", "value", "received_at"]
 CLEAN_TABLE_SCHEMA = (
@@ -14,23 +14,6 @@ CLEAN_TABLE_SCHEMA = (
 )
 
 
-def typed_samples(raw: DataFrame) -> DataFrame:
-    """Parse values and drop empty labels, one output row per input row.
-
-    ``series_id`` is ``metric{k="v",...}`` over the non-empty labels sorted by
-    key; value text that is not a finite decimal number becomes null.
-    """
-    labels = clean_labels("labels")
-    typed = raw.select(
-        "metric",
-        labels.alias("labels"),
-        "ts",
-        parse_number("value").alias("value"),
-        "received_at",
-    )
-    return typed.select(series_id("metric", "labels").alias("series_id"), *typed.columns)
-
-
 def clean_samples(raw: DataFrame) -> DataFrame:
     """One row per distinct ``(series_id, ts)``; resends are resolved deterministically.
 
@@ -45,14 +28,15 @@ def clean_samples(raw: DataFrame) -> DataFrame:
     the shuffle, and with ``ts`` leading the key the sort compares a long
     prefix first.  Keys are near-unique, so no hot series lands in one task.
     """
-    entries = clean_entries("labels")
-    typed = raw.select(
-        "metric",
-        entries.alias("entries"),
-        "ts",
-        parse_number("value").alias("value"),
-        "received_at",
-    )
+    return latest_of_each(raw.withColumn("value", parse_number("value")))
+
+
+def latest_of_each(samples: DataFrame) -> DataFrame:
+    """The samples that win under the rule of :func:`clean_samples`, of rows whose values are numbers already.
+
+    The rule gives the same table whether it is applied at once or to parts and then to their results.
+    """
+    typed = samples.select("metric", clean_entries("labels").alias("entries"), "ts", "value", "received_at")
     order = F.struct(
         F.col("received_at").isNotNull(),
         F.col("received_at"),

@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.selection import as_utc
 from tidemark.session import configure
-from tidemark.sources.samples import CLEAN_TABLE_SCHEMA, clean_samples, typed_samples
+from tidemark.sources.samples import (
+    CLEAN_COLUMNS,
+    CLEAN_TABLE_SCHEMA,
+    clean_samples,
+    latest_of_each,
+    write_clean_samples,
+)
 from tidemark.sources.tables import SCHEMAS
 
 def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,136 +29,37 @@ def sample_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def stream_resample(stream: DataFrame, watermark: str = "10 minutes", step_seconds: int = 300) -> DataFrame:
-    """Closed 5-minute means per series, each emitted once when the watermark passes its end.
+def append_samples(batch: DataFrame, batch_id: int, log: str) -> None:
+    """Appends one micro-batch to the sample log, a folder for each batch, partitioned by metric and UTC date.
 
-    Samples older than the watermark on arrival are dropped by the first
-    stateful operator.  Repeats and resends of one (series, ts) are first
-    reduced with the clean-table rule (latest arrival, then greatest value),
-    then the buckets are averaged; both are chained event-time aggregations,
-    so state is bounded by the watermark delay.
+    Nothing stored is read or rewritten, so a few late samples cost only themselves. Resends are resolved within the
+    batch here and between batches when the log is read. Running a batch again replaces its own folder.
     """
-    typed = typed_samples(stream).withWatermark("ts", watermark)
-    order = F.struct(
-        F.col("received_at").isNotNull(), F.col("received_at"), F.col("value").isNotNull(), F.col("value")
-    )
-    per_sample = typed.groupBy("series_id", "ts").agg(F.max_by("value", order).alias("value"))
-    buckets = per_sample.groupBy("series_id", F.window("ts", f"{step_seconds} seconds").alias("w")).agg(
-        F.avg("value").alias("value"), F.count("value").alias("n_values")
-    )
-    return buckets.select(
-        F.col("series_id").alias("group_id"), F.col("w.start").alias("bucket"), "value", "n_values"
-    )
-
-
-def start_bucket_stream(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, watermark: str = "10 minutes"
-) -> StreamingQuery:
-    """Append closed buckets to a Parquet bucket table; the checkpoint makes restarts exactly-once."""
-    writer = (
-        stream_resample(stream, watermark)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
-
-
-def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The clean table as stored, or None before the first batch has written it."""
-    try:
-        return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    write_clean_samples(clean_samples(batch), os.path.join(log, f"batch={batch_id}"))
 
 
-def latest_sample_time(spark: SparkSession, table_path: str, known: dt.datetime) -> dt.datetime:
-    """The greatest sample time in the clean table, given one that it holds; earlier dates aren't read."""
-    table = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-    (latest,) = table.filter(F.col("date") >= F.to_date(F.lit(as_utc(known)))).agg(F.max("ts")).first()
-    return latest
+def read_sample_log(spark: SparkSession, log: str, since: dt.datetime | None = None) -> DataFrame:
+    """The clean sample table that the log holds, or its samples from ``since`` on; earlier dates aren't read."""
+    rows = spark.read.schema(f"{CLEAN_TABLE_SCHEMA}, batch bigint").parquet(log)
+    if since is not None:
+        since = F.lit(as_utc(since))
+        rows = rows.filter((F.col("date") >= F.to_date(since)) & (F.col("ts") >= since))
+    return latest_of_each(rows).select(*CLEAN_COLUMNS)
 
 
-def upsert_clean_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root: str) -> None:
-    """Merge one micro-batch into the clean table partitioned by metric and UTC date.
-
-    Only the (metric, date) partitions the batch touches are read, merged with
-    the batch under the clean-table rule and rewritten.  The rule is
-    associative and idempotent.  The merged partitions are first written to a
-    staging folder of this batch, because a table cannot be overwritten while
-    it is being read.  If the job stops during the rewrite, the replayed batch
-    takes its finished staging instead of merging with a half-replaced table.
-    The rewrite is rebalanced by (metric, date), so adaptive execution splits
-    a busy metric's day across tasks.
-    """
-    spark = batch.sparkSession
-    staging = os.path.join(staging_root, f"batch-{batch_id}")
-    finished = os.path.join(staging_root, f"finished-{batch_id}")
-    if not _holds_rows(spark, finished):
-        _merged_partitions(batch, table_path).write.mode("overwrite").parquet(staging)
-        spark.range(1).write.mode("overwrite").parquet(finished)
-    (
-        spark.read.schema(CLEAN_TABLE_SCHEMA)
-        .parquet(staging)
-        .hint("rebalance", "metric", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric", "date")
-        .parquet(table_path)
-    )
-
-
-def _holds_rows(spark: SparkSession, path: str) -> bool:
-    try:
-        return not spark.read.schema("id bigint").parquet(path).isEmpty()
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
-def _merged_partitions(batch: DataFrame, table_path: str) -> DataFrame:
-    """The (metric, date) partitions that a batch touches, merged with it."""
-    spark = batch.sparkSession
-    incoming = clean_samples(batch)
-    # deduplication keeps one row per (series, ts), so the raw batch has the same (metric, date) set
-    touched = batch.select("metric", F.to_date("ts").alias("date")).distinct()
-    existing = _stored_table(spark, table_path)
-    if existing is not None:
-        existing = existing.join(touched, ["metric", "date"], "left_semi").select(
-            "metric", "labels", "ts", F.col("value").cast("string").alias("value"), "received_at"
-        )
-        combined = existing.unionByName(
-            incoming.select("metric", "labels", "ts", F.col("value").cast("string").alias("value"), "received_at")
-        )
-        merged = clean_samples(combined)
-    else:
-        merged = incoming
-    return merged.withColumn("date", F.to_date("ts"))
+def compact_sample_log(spark: SparkSession, log: str, table: str) -> None:
+    """Writes what the log holds into a clean table with few files; only the partitions it holds are replaced."""
+    write_clean_samples(read_sample_log(spark, log), table)
 
 
 def start_ingest_stream(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, log: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Continuously upsert arriving samples into the clean table with ``foreachBatch``."""
-    staging_root = os.path.join(checkpoint, "staging")
+    """Continuously append arriving samples to the sample log with ``foreachBatch``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_clean_batch(batch, batch_id, table_path, staging_root)
+        append_samples(batch, batch_id, log)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-__all__ = [
-    "latest_sample_time",
-    "sample_stream",
-    "start_bucket_stream",
-    "start_ingest_stream",
-    "stream_resample",
-    "upsert_clean_batch",
-]

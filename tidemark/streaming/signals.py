@@ -13,8 +13,7 @@ from tidemark.operators.gauges import signal_pushes
 from tidemark.operators.selection import as_utc
 from tidemark.plans.training import JOB_MODEL, prediction_report
 from tidemark.sinks.models import read_models
-from tidemark.sources.samples import read_clean_samples
-from tidemark.streaming.samples import latest_sample_time, upsert_clean_batch
+from tidemark.streaming.samples import append_samples, read_sample_log
 
 HISTORY = dt.timedelta(hours=4)
 PREDICTION_SCHEMA = (
@@ -37,13 +36,12 @@ def _write_for_batch(df: DataFrame, path: str) -> None:
 def score_batch(
     batch: DataFrame,
     batch_id: int,
-    clean_table: str,
+    sample_log: str,
     models_path: str,
     out_dir: str,
-    staging_root: str,
     model: str = JOB_MODEL,
 ) -> None:
-    """Merge one micro-batch, then run the inference job at the latest sample time of the clean table.
+    """Append one micro-batch to the sample log, then run the inference job at the latest sample time of the log.
 
     A batch of late samples only therefore doesn't move the clock back.
 
@@ -55,11 +53,10 @@ def score_batch(
     (latest,) = batch.agg(F.max("ts")).first()
     if latest is None:
         return
-    upsert_clean_batch(batch, batch_id, clean_table, staging_root)
-    now = as_utc(latest_sample_time(spark, clean_table, latest))
-    recent = read_clean_samples(spark, clean_table).filter(
-        F.col("ts").between(F.lit(now - HISTORY), F.lit(now))
-    )
+    append_samples(batch, batch_id, sample_log)
+    (newest,) = read_sample_log(spark, sample_log, latest).agg(F.max("ts")).first()
+    now = as_utc(newest)
+    recent = read_sample_log(spark, sample_log, now - HISTORY).filter(F.col("ts") <= F.lit(now))
     report = prediction_report(recent, read_models(spark, models_path), now, HISTORY, model)
     report = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_for_batch(report, os.path.join(out_dir, "predictions"))
@@ -82,7 +79,7 @@ def score_batch(
 
 def start_signal_stream(
     stream: DataFrame,
-    clean_table: str,
+    sample_log: str,
     models_path: str,
     out_dir: str,
     checkpoint: str,
@@ -90,10 +87,9 @@ def start_signal_stream(
     model: str = JOB_MODEL,
 ) -> StreamingQuery:
     """Score every trigger with the latest models; the checkpoint makes restarts resume, not repeat."""
-    staging_root = os.path.join(checkpoint, "staging")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, clean_table, models_path, out_dir, staging_root, model)
+        score_batch(batch, batch_id, sample_log, models_path, out_dir, model)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
