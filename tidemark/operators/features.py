@@ -183,11 +183,22 @@ def match_windows(events: DataFrame, before_minutes: int = 15, after_minutes: in
     length = dict(EVENT_OFFSETS)["match_end"]
     return events.filter(F.col("event") == "match_start").select(
         "match_id",
+        F.col("ts").alias("kickoff"),
         F.timestamp_add("MINUTE", F.lit(-before_minutes), F.col("ts")).alias("window_start"),
         F.timestamp_add("MINUTE", F.lit(length + after_minutes), F.col("ts")).alias("window_end"),
     )
 
 
+def window_buckets(windows: DataFrame, step_seconds: int = 300) -> DataFrame:
+    """``match_id``, ``kickoff`` and each ``bucket`` that starts inside the match's window, its ends included."""
+    step_us = step_seconds * 1_000_000
+    low, high = F.unix_micros("window_start"), F.unix_micros("window_end")
+    first, last = low + F.pmod(-low, F.lit(step_us)), high - F.pmod(high, F.lit(step_us))
+    starts = F.explode(F.sequence(first, last, F.lit(step_us).cast("long")))
+    inside = windows.filter(first <= last).select("match_id", "kickoff", starts.alias("us"))
+    return inside.select("match_id", "kickoff", F.timestamp_micros("us").alias("bucket"))
+
+
 def anomaly_clean(
     grid: DataFrame,
     events: DataFrame,
@@ -216,18 +227,7 @@ def anomaly_clean(
     score = F.when((F.col("mad") != 0) & F.col("value").isNotNull(), F.col("dev") / (F.lit(1.4826) * F.col("mad")))
     rows = rows.withColumn("score", score)
 
-    step_us = step_seconds * 1_000_000
-    win = match_windows(events)
-    lo = F.unix_micros("window_start")
-    first_b = lo - F.pmod(lo, F.lit(step_us)) + F.when(F.pmod(lo, F.lit(step_us)) == 0, 0).otherwise(step_us)
-    hi = F.unix_micros("window_end")
-    last_b = hi - F.pmod(hi, F.lit(step_us))
-    spared = (
-        win.filter(first_b <= last_b)
-        .select(F.explode(F.sequence(first_b, last_b, F.lit(step_us).cast("long"))).alias("b_us"))
-        .distinct()
-        .select(F.timestamp_micros("b_us").alias("bucket"), F.lit(True).alias("spared"))
-    )
+    spared = window_buckets(match_windows(events), step_seconds).select("bucket", F.lit(True).alias("spared")).distinct()
     rows = rows.join(spared, "bucket", "left")
     is_anomaly = F.coalesce(F.col("score") > F.lit(threshold), F.lit(False)) & F.col("spared").isNull()
     rows = rows.withColumn("is_anomaly", is_anomaly)

@@ -1,4 +1,4 @@
-"""Spot and on-demand prices for nodes, and the savings of running on spot."""
+"""Spot and on-demand prices for nodes, and the intervals in which nodes are used and prices hold."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import parse_number
-from tidemark.operators.nodes import INSTANCE_TYPE, ZONE, latest_snapshots
 from tidemark.operators.selection import as_utc
 
 SPOT_PRODUCT = "Linux/UNIX"
@@ -117,68 +116,3 @@ def _day_pieces(df: DataFrame, s: str, e: str) -> DataFrame:
     lo = F.greatest(F.col(s), F.col("day") * F.lit(DAY_US))
     hi = F.least(F.col(e), (F.col("day") + F.lit(1)) * F.lit(DAY_US))
     return pieces.withColumn(s, lo).withColumn(e, hi)
-
-
-def spot_savings(
-    usage: DataFrame,
-    inventory: DataFrame,
-    history: DataFrame,
-    catalog: DataFrame,
-    start: dt.datetime,
-    end: dt.datetime,
-) -> DataFrame:
-    """Saved dollars per node: (on-demand - spot price in force) × hours used.
-
-    Each spot price holds from its time until the next price of the same
-    type and zone.  Usage and price intervals are cut at UTC midnights and
-    joined on ``(type, zone, day)`` plus an overlap test, which keeps the
-    range join output-sensitive: a pair is formed only when both intervals
-    touch the same day.  Hours without a spot price in force or without an
-    on-demand price are reported as unpriced.
-    """
-    end_us = int(as_utc(end).timestamp() * 1e6)
-    runs = merged_usage(usage, start, end)
-    latest = latest_snapshots(inventory)
-    kinds = latest.select(
-        "node_name",
-        F.try_element_at("labels", F.lit(INSTANCE_TYPE)).alias("instance_type"),
-        F.try_element_at("labels", F.lit(ZONE)).alias("zone"),
-    )
-    used = runs.groupBy("node_name").agg((F.sum(F.col("e") - F.col("s")) / F.lit(3.6e9)).alias("used_hours"))
-
-    prices = with_next_price_time(usable_spot_prices(history))
-    prices = prices.select(
-        "instance_type",
-        "zone",
-        "price_usd",
-        F.unix_micros("ts").alias("ps"),
-        F.coalesce(F.unix_micros("next_ts"), F.lit(end_us)).alias("pe"),
-    ).filter(F.col("pe") > F.col("ps"))
-    ondemand = catalog.select("instance_type", F.col("price_usd").alias("ondemand_usd")).filter(
-        F.col("ondemand_usd").isNotNull()
-    )
-
-    pieces = runs.join(kinds, "node_name", "left")
-    price_pieces = _day_pieces(prices, "ps", "pe")
-    pairs = pieces.join(price_pieces, ["instance_type", "zone", "day"]).filter(
-        (F.col("ps") < F.col("e")) & (F.col("pe") > F.col("s"))
-    )
-    pairs = pairs.join(ondemand, "instance_type")
-    hours = (F.least("e", "pe") - F.greatest("s", "ps")) / F.lit(3.6e9)
-    priced = pairs.groupBy("node_name").agg(
-        F.sum(hours).alias("priced_hours"),
-        F.sum(hours * (F.col("ondemand_usd") - F.col("price_usd"))).alias("savings_usd"),
-    )
-    nodes = usage.select("node_name").distinct()
-    out = nodes.join(kinds, "node_name", "left").join(used, "node_name", "left").join(priced, "node_name", "left")
-    used_h = F.coalesce("used_hours", F.lit(0.0))
-    priced_h = F.coalesce("priced_hours", F.lit(0.0))
-    return out.select(
-        "node_name",
-        "instance_type",
-        "zone",
-        used_h.alias("used_hours"),
-        priced_h.alias("priced_hours"),
-        (used_h - priced_h).alias("unpriced_hours"),
-        F.coalesce("savings_usd", F.lit(0.0)).alias("savings_usd"),
-    )

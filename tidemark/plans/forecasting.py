@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.capacity_reports import match_traffic, scaling_comparison
 from tidemark.operators.features import (
     anomaly_clean,
     event_calendar,
@@ -154,3 +155,14 @@ def horizon_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scaling_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How early stored forecasts warned of each upward traffic crossing."""
     return scaling_lead_time(traffic_by_service(spark, tables_dir), _log(spark, tables_dir))
+
+
+def scaling_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short buckets and pod hours per service with and without the stored forecasts."""
+    return scaling_comparison(traffic_by_service(spark, tables_dir), _log(spark, tables_dir))
+
+
+def match_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic that every scheduled match brought to every service."""
+    events = event_calendar(read_table(spark, tables_dir, "match_schedule"))
+    return match_traffic(checkpointed(traffic_by_service(spark, tables_dir)), events)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.gauges import append_pushes, price_gauges, price_pushes, write_price_exposition
 from tidemark.operators.nodes import container_discovery, label_join, pool_addresses, pool_cpu, spot_nodes
-from tidemark.operators.pricing import ondemand_price_join, spot_price_export, spot_price_join, spot_savings
+from tidemark.operators.pricing import ondemand_price_join, spot_price_export, spot_price_join
 from tidemark.operators.resample import bucket_mean, gap_fill
+from tidemark.operators.running_costs import cpu_seconds, node_day_costs, spot_market_report, spot_savings, workload_costs
 from tidemark.operators.segments import NODE_QUANTILES, segment_tag, segmented_quantiles
 from tidemark.operators.sizing import node_sizing
 from tidemark.plans.defaults import column_span, load_clean, sample_span
@@ -96,6 +97,25 @@ def spot_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spot_savings(usage, inventory, history, price_catalog_scan(products), start, end)
 
 
+def workload_costs_job(spark: SparkSession, tables_dir: str, zone: str = "Asia/Seoul") -> DataFrame:
+    """What every workload cost on each local date of the sample span."""
+    usage, inventory, history, products = _tables(
+        spark, tables_dir, "node_usage", "node_inventory", "spot_price_history", "price_products"
+    )
+    start, end = sample_span(spark, tables_dir)
+    costs = node_day_costs(usage, inventory, history, price_catalog_scan(products), start, end, zone)
+    return workload_costs(costs, cpu_seconds(load_clean(spark, tables_dir), start, end, zone))
+
+
+def spot_market_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spot prices of every type and zone over the span of the price history."""
+    history, products = _tables(spark, tables_dir, "spot_price_history", "price_products")
+    start, end = column_span(history, "ts")
+    if start is None:
+        start = end = inventory_as_of(spark, tables_dir)
+    return spot_market_report(history, price_catalog_scan(products), products, start, end)
+
+
 def pool_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses of the spot worker pool's running nodes."""
     (inventory,) = _tables(spark, tables_dir, "node_inventory")
