@@ -2,13 +2,14 @@ import os
 
 import pytest
 
-from tidemark.session import builder
+from tidemark.session import builder, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = builder("local[4]", 4).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_dir(session)
     yield session
 
 

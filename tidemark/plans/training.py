@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import label_or_empty
-from tidemark.operators.features import MIN_VALIDATE, N_LAGS, history_gate, holdout_split, lag_features
+from tidemark.operators.features import MIN_VALIDATE, N_LAGS, event_calendar, history_gate, holdout_split, lag_features
 from tidemark.operators.forecast import forecast_fit, forecast_predict, forecast_predict_grid
 from tidemark.operators.gauges import append_pushes, signal_pushes
 from tidemark.operators.hidden_ar import forecast_fit_hidden, forecast_predict_hidden
+from tidemark.operators.match_effects import (
+    match_lifts,
+    match_phases,
+    scaled_by_matches,
+    stored_lifts,
+    with_stored_lifts,
+)
 from tidemark.operators.selection import as_utc, calendar_bounds
 from tidemark.operators.signals import error_metrics, scale_signals
 from tidemark.plans.defaults import load_clean, sample_span
@@ -34,16 +41,38 @@ def _check_model(model: str) -> None:
         raise ValueError(f"model must be one of {MODELS}, not {model!r}")
 
 
-def fit_models(grid: DataFrame, val_days: float, model: str = JOB_MODEL) -> DataFrame:
-    """Model table rows for every series of ``grid`` with the chosen autoregressive head."""
+def fit_models(
+    grid: DataFrame, val_days: float = 2.0, model: str = JOB_MODEL, events: DataFrame | None = None, zone: str = ZONE
+) -> DataFrame:
+    """Model table rows for every series of ``grid`` with the chosen autoregressive head.
+
+    ``events`` are the timed events of matches, past and future ones; without them matches have no effect.
+    """
     _check_model(model)
-    return forecast_fit_hidden(grid, val_days) if model == "hidden" else forecast_fit(grid, val_days)
+    lifts = None
+    if events is not None:
+        phases = match_phases(events)
+        lifts = checkpointed(match_lifts(grid, phases, val_days, zone))
+        grid = scaled_by_matches(grid, "value", "bucket", phases, lifts, remove=True)
+    fitted = forecast_fit_hidden(grid, val_days) if model == "hidden" else forecast_fit(grid, val_days)
+    return with_stored_lifts(fitted, lifts)
 
 
-def score_grid(grid: DataFrame, models: DataFrame, model: str = JOB_MODEL) -> DataFrame:
+def score_grid(grid: DataFrame, models: DataFrame, model: str = JOB_MODEL, events: DataFrame | None = None) -> DataFrame:
     """Twelve-step forecasts from every origin of a gap-free grid with the chosen head."""
     _check_model(model)
-    return forecast_predict_hidden(grid, models) if model == "hidden" else forecast_predict_grid(grid, models)
+    score = forecast_predict_hidden if model == "hidden" else forecast_predict_grid
+    return _score_without_matches(grid, models, events, score)
+
+
+def _score_without_matches(grid: DataFrame, models: DataFrame, events: DataFrame | None, score) -> DataFrame:
+    """What ``score`` makes of traffic without its matches, with the lifts of matches ahead."""
+    own, lifts = stored_lifts(models)
+    if events is None:
+        return score(grid, own)
+    phases = match_phases(events)
+    forecasts = score(scaled_by_matches(grid, "value", "bucket", phases, lifts, remove=True), own)
+    return scaled_by_matches(forecasts, "yhat", "target_ts", phases, lifts, remove=False)
 
 
 def traffic_window_grid(clean: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -68,6 +97,7 @@ def training_report(
     lookback_days: int = 30,
     val_days: float = 2.0,
     model: str = JOB_MODEL,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Fit every traffic series on its window, store the models, and score the holdout.
 
@@ -77,7 +107,7 @@ def training_report(
     """
     start, end = calendar_bounds(now, zone, lookback_days)
     grid = checkpointed(traffic_window_grid(clean, start, end))
-    return grid_training_report(grid, start, end, local_date(now, zone), models_path, val_days, model)
+    return grid_training_report(grid, start, end, local_date(now, zone), models_path, val_days, model, events)
 
 
 def grid_training_report(
@@ -88,6 +118,7 @@ def grid_training_report(
     models_path: str,
     val_days: float = 2.0,
     model: str = JOB_MODEL,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`training_report` on a traffic grid already built for the window ``[start, end]``."""
     split = holdout_split(grid, val_days)
@@ -96,12 +127,12 @@ def grid_training_report(
         F.count_if(F.col("part") == "train").alias("n_train"),
         F.count_if(F.col("part") == "validation").alias("n_validation"),
     )
-    write_models(fit_models(grid, val_days, model), models_path, train_date)
+    write_models(fit_models(grid, val_days, model, events), models_path, train_date)
     spark = grid.sparkSession
     models = latest_models(read_models(spark, models_path).filter(F.col("train_date") == F.lit(train_date)))
 
     validation = split.filter(F.col("part") == "validation").select("group_id", "bucket", "value")
-    scored = score_grid(validation, models, model).filter(F.col("step") == 1)
+    scored = score_grid(validation, models, model, events).filter(F.col("step") == 1)
     actual = validation.select("group_id", F.col("bucket").alias("target_ts"), F.col("value").alias("actual"))
     pairs = scored.join(actual, ["group_id", "target_ts"])
     errors = pairs.groupBy("group_id").agg(*error_metrics(F.col("actual"), F.col("yhat")))
@@ -129,6 +160,7 @@ def prediction_report(
     history: dt.timedelta = dt.timedelta(hours=4),
     model: str = JOB_MODEL,
     services: DataFrame | None = None,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Next-hour horizon and scale signals per service from the latest model and recent history.
 
@@ -148,13 +180,13 @@ def prediction_report(
     have = resolved.filter(F.col("error").isNull())
 
     last = gate.filter("can_predict").select("group_id", F.col("last_bucket").alias("origin"))
-    if model == "hidden":
-        pred = forecast_predict_hidden(grid, have).join(
-            last.withColumnRenamed("origin", "origin_ts"), ["group_id", "origin_ts"], "left_semi"
-        )
-    else:
-        origins = lag_features(grid).join(last, ["group_id", "origin"], "left_semi")
-        pred = forecast_predict(origins, have)
+    def score(history: DataFrame, known: DataFrame) -> DataFrame:
+        if model == "hidden":
+            origins = last.withColumnRenamed("origin", "origin_ts")
+            return forecast_predict_hidden(history, known).join(origins, ["group_id", "origin_ts"], "left_semi")
+        return forecast_predict(lag_features(history).join(last, ["group_id", "origin"], "left_semi"), known)
+
+    pred = _score_without_matches(grid, have, events, score)
     rps = F.when(F.col("yhat").isNull() | F.isnan("yhat"), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.col("yhat")))
     horizon = pred.groupBy("group_id").agg(
         F.sort_array(
@@ -225,12 +257,19 @@ def _now(spark: SparkSession, tables_dir: str) -> dt.datetime:
     return now
 
 
+def scheduled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timed events of all scheduled matches."""
+    return event_calendar(read_table(spark, tables_dir, "match_schedule"))
+
+
 def fit_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One traffic model per series, fitted on the 30 local days before the latest sample."""
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
     path = scratch_path(spark, "models")
-    write_models(forecast_fit(traffic_window_grid(load_clean(spark, tables_dir), start, end)), path, local_date(now))
+    grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    models = fit_models(grid, model="linear", events=scheduled_events(spark, tables_dir))
+    write_models(models, path, local_date(now))
     return read_models(spark, path).drop("train_date")
 
 
@@ -251,14 +290,16 @@ def forecast_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
     grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
-    return forecast_predict_grid(grid, checkpointed(forecast_fit(grid)))
+    events = scheduled_events(spark, tables_dir)
+    return score_grid(grid, checkpointed(fit_models(grid, model="linear", events=events)), "linear", events)
 
 
 def fit_hidden_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One traffic model per series with the hidden-layer autoregression, on the 30 local days before the latest sample."""
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
-    return forecast_fit_hidden(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
+    return fit_models(grid, events=scheduled_events(spark, tables_dir))
 
 
 def forecast_predict_hidden_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,13 +307,15 @@ def forecast_predict_hidden_job(spark: SparkSession, tables_dir: str) -> DataFra
     now = _now(spark, tables_dir)
     start, end = calendar_bounds(now, ZONE, 30)
     grid = checkpointed(traffic_window_grid(load_clean(spark, tables_dir), start, end))
-    return forecast_predict_hidden(grid, checkpointed(forecast_fit_hidden(grid)))
+    events = scheduled_events(spark, tables_dir)
+    return score_grid(grid, checkpointed(fit_models(grid, events=events)), events=events)
 
 
 def training_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily training job at the latest sample time, models stored in a fresh table."""
     now = _now(spark, tables_dir)
-    report = checkpointed(training_report(load_clean(spark, tables_dir), now, scratch_path(spark, "models")))
+    events, path = scheduled_events(spark, tables_dir), scratch_path(spark, "models")
+    report = checkpointed(training_report(load_clean(spark, tables_dir), now, path, events=events))
     write_json_records(report, scratch_path(spark, "training-report"))
     return report
 
@@ -315,9 +358,10 @@ def prediction_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = _now(spark, tables_dir)
     clean = load_clean(spark, tables_dir)
     path = scratch_path(spark, "models")
-    training_report(clean, now, path).count()
+    events = scheduled_events(spark, tables_dir)
+    training_report(clean, now, path, events=events).count()
     services = known_services(read_table(spark, tables_dir, "metric_samples"), now)
-    report = checkpointed(prediction_report(clean, read_models(spark, path), now, services=services))
+    report = checkpointed(prediction_report(clean, read_models(spark, path), now, services=services, events=events))
     scored = report.filter(F.col("skipped").isNull())
     cores = F.greatest(F.lit(1.0), F.col("predicted_rps_peak_1h") * 1.2 / 200)
     folder = scratch_path(spark, "predictions")
