@@ -40,6 +40,7 @@ def score_batch(
     models_path: str,
     out_dir: str,
     model: str = JOB_MODEL,
+    events: DataFrame | None = None,
 ) -> None:
     """Append one micro-batch to the sample log, then run the inference job at the latest sample time of the log.
 
@@ -47,7 +48,7 @@ def score_batch(
 
     Predictions and the gauges they publish are stored under the batch id,
     so a replay after a failure rewrites the same rows.  ``model`` names the
-    autoregressive head the stored models were fitted with.
+    autoregressive head the stored models were fitted with, ``events`` the matches they were fitted with.
     """
     spark = batch.sparkSession
     (latest,) = batch.agg(F.max("ts")).first()
@@ -57,7 +58,7 @@ def score_batch(
     (newest,) = read_sample_log(spark, sample_log, latest).agg(F.max("ts")).first()
     now = as_utc(newest)
     recent = read_sample_log(spark, sample_log, now - HISTORY).filter(F.col("ts") <= F.lit(now))
-    report = prediction_report(recent, read_models(spark, models_path), now, HISTORY, model)
+    report = prediction_report(recent, read_models(spark, models_path), now, HISTORY, model, events=events)
     report = report.withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_for_batch(report, os.path.join(out_dir, "predictions"))
 
@@ -85,11 +86,12 @@ def start_signal_stream(
     checkpoint: str,
     available_now: bool = True,
     model: str = JOB_MODEL,
+    events: DataFrame | None = None,
 ) -> StreamingQuery:
     """Score every trigger with the latest models; the checkpoint makes restarts resume, not repeat."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, batch_id, sample_log, models_path, out_dir, model)
+        score_batch(batch, batch_id, sample_log, models_path, out_dir, model, events)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
