@@ -19,13 +19,13 @@ from tidemark.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters.
+    """Drops documents without letters, also if no document's language is known.
 
     How near a text is to its language doesn't count: short texts in scripts with many characters are far from every
     profile, however clean they are.
     """
     found = identify_languages(docs, learn_profiles(docs), "_language")
-    return found.where(F.col("_language.lang") != UNDETERMINED).drop("_language")
+    return found.where(~F.col("_language.lang").eqNullSafe(UNDETERMINED)).drop("_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

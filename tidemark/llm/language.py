@@ -67,11 +67,16 @@ class LanguageProfiles:
     ranks: np.ndarray
     size: int
 
-    def identify(self, text: str) -> tuple[str, float]:
-        """The nearest language and how near it is: 1 minus the share of the greatest possible distance."""
+    def identify(self, text: str) -> tuple[str | None, float]:
+        """The nearest language and how near it is: 1 minus the share of the greatest possible distance.
+
+        The language is null if the text has letters but no profile was learned.
+        """
         grams = ranked(*ngram_counts(text), self.size)
-        if not len(grams) or not self.languages:
+        if not len(grams):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         place = np.minimum(np.searchsorted(self.codes, grams), len(self.codes) - 1)
         ranks = np.where(self.codes[place] == grams, self.ranks[:, place], 2 * self.size)
         apart = np.minimum(np.abs(ranks - np.arange(len(grams))), self.size).sum(axis=1)
@@ -113,7 +118,7 @@ def learn_profiles(documents: DataFrame, sample_size: int = 2_000, size: int = 4
 
 
 def language_column(text: Column, profiles: LanguageProfiles) -> Column:
-    """Struct of `lang` (a learned language, or `und` for null and for texts without letters) and `score` (0 to 1)."""
+    """Struct of `lang` (a learned language, `und` for texts without letters, null if none was learned) and `score` (0 to 1)."""
 
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     )
 
 
-def running_total(rows: DataFrame, keys: list[str], place: Column, slices: Column, order: str, value: str, output: str) -> DataFrame:
+def running_total(rows: DataFrame, keys: list[str], place: Column, slices: Column, order: list[str], value: str, output: str) -> DataFrame:
     """Adds the running total of `value` in `order` within `keys`.
 
     `place` is where a row stands in that order, from 0 to 1, and `slices` into how many slices its key is cut.
@@ -63,7 +63,7 @@ def running_total(rows: DataFrame, keys: list[str], place: Column, slices: Colum
     condition = same[0]
     for part in same[1:]:
         condition = condition & part
-    within = Window.partitionBy(*keys, "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = rows.withColumn(output, F.sum(value).over(within))
     joined = summed.alias("x").join(starts.alias("y"), condition)
     return joined.select("x.*", "y.start").withColumn(output, F.col(output) + F.col("start")).drop("start", "slice")
@@ -88,7 +88,7 @@ def mix_plan(documents: DataFrame, weights: Sequence[float], share: float, repea
     queue = queue.join(targets.alias("y"), F.expr("x.source <=> y.source")).select("x.*", "y.source_size", "y.target", "y.documents")
     place = F.col("turn") / F.lit(2.0**64) + 0.5
     slices = F.ceil(F.col("documents") / SLICE_ROWS)
-    sent = running_total(queue, ["source"], place, slices, "turn", "size", "sent")
+    sent = running_total(queue, ["source"], place, slices, ["turn"], "size", "sent")
     finished = (
         sent.where("target > 0")
         .withColumn("turn_number", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
@@ -98,7 +98,7 @@ def mix_plan(documents: DataFrame, weights: Sequence[float], share: float, repea
     whole = targets.agg(F.sum("target").alias("budget"), F.sum("documents").alias("all"), F.max(F.try_divide(repeats * F.col("source_size"), F.col("target"))).alias("latest"))
     finished = finished.crossJoin(F.broadcast(whole))
     cut = F.ceil(repeats * F.col("all") / SLICE_ROWS)
-    taken = running_total(finished, ["everything"], F.col("finish") / F.col("latest"), cut, "finish", "size", "total")
+    taken = running_total(finished, ["everything"], F.col("finish") / F.col("latest"), cut, ["finish", "source", "turn_number", "turn"], "size", "total")
     last = (
         taken.where(F.col("total") <= F.col("budget") + 0.5)
         .groupBy("source", "turn_number")
@@ -114,17 +114,20 @@ def _turn(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def times_taken(turn: Column, repeats: int) -> Column:
-    """How often a document at `turn` is taken, by its source's `last` turns."""
-    kept = [F.coalesce((turn <= F.try_element_at("last", F.lit(k))).cast("int"), F.lit(0)) for k in range(repeats)]
+def times_taken(turn: Column, last: Column, repeats: int) -> Column:
+    """How often a document at `turn` is taken, by the `last` turns of its source."""
+    kept = [F.coalesce((turn <= F.try_element_at(last, F.lit(k))).cast("int"), F.lit(0)) for k in range(repeats)]
     return sum(kept[1:], kept[0])
 
 
 def document_shares(documents: DataFrame, weights: Sequence[float], share: float = 1.5, repeats: int = 2) -> DataFrame:
-    """One row for each document: doc_id, size, source_size, target and `taken`, the words the mix takes of it."""
+    """One row for each document: doc_id, size, source_size, target and `taken`, the words the mix takes of it.
+
+    Null texts have size 0. Equal rows share their fate: all of them are taken or none.
+    """
     sized, plan = mix_plan(documents, weights, share, repeats)
     joined = sized.alias("x").join(plan.alias("y"), F.expr("x.source <=> y.source"))
-    taken = (F.col("size") * times_taken(F.col("turn"), repeats)).alias("taken")
+    taken = (F.col("size") * times_taken(F.col("turn"), F.col("last"), repeats)).alias("taken")
     return joined.select("doc_id", "size", "source_size", "target", taken)
 
 
@@ -136,5 +139,5 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], share: float = 1
     _, plan = mix_plan(documents, weights, share, repeats, seed)
     chosen = documents.alias("x").join(plan.select("source", "last").alias("y"), F.expr("x.source <=> y.source"))
     turn = F.xxhash64(F.lit(seed), F.col("x.doc_id"), F.col("x.text"))
-    copies = F.array_repeat(F.lit(0), times_taken(turn, repeats))
+    copies = F.array_repeat(F.lit(0), times_taken(turn, F.col("y.last"), repeats))
     return chosen.select("x.*", F.explode(copies).alias("_copy")).drop("_copy")
