@@ -125,6 +125,22 @@ def test_licence_notices(spark, odd):
     assert licenses.scan_licenses(odd).count() == 0
 
 
+def test_every_notice_in_a_text_is_found(spark, nothing):
+    """Each template alone, two versions of one family side by side, and all of them in one text."""
+    texts = {name: [text for _, license, text in licenses.LICENSE_TEXTS if license == name] for _, name, _ in licenses.LICENSE_TEXTS}
+    docs = {name: {name} for name in texts}
+    rows = [(name, prose(1, 9) + " " + notices[-1] + " " + prose(2, 9)) for name, notices in texts.items()]
+    for names in (("GPL-2.0", "GPL-3.0"), ("CC-BY-4.0", "CC-BY-SA-4.0"), tuple(texts)):
+        rows.append(("+".join(names), " ".join(texts[name][-1] for name in names)))
+        docs["+".join(names)] = set(names)
+    found = {}
+    for row in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        assert row["license"] not in found.setdefault(row["doc_id"], set()) and row["dice"] == pytest.approx(1.0)
+        found[row["doc_id"]].add(row["license"])
+    assert found == docs
+    assert licenses.scan_licenses(nothing).count() == 0
+
+
 def test_mix_comes_near_its_targets(spark, odd, nothing):
     rows = [(k, prose(k, 20 + k % 7), ("a", "b", None)[min(k % 10, 2)]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

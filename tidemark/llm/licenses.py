@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.license_texts import LICENSE_TEXTS
@@ -19,8 +19,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Licences that documents name or quote: `doc_id`, `family`, `license`, `dice`, `start_word`, `notice`.
 
-    One row for each document and licence family: the template nearest to some part of the text, at a Dice coefficient
-    of at least `threshold`. Case and punctuation don't count. A part is as long as the template; texts so short that
+    One row for each document and licence, with its best place. Every part of a text counts for the template nearest to
+    it, at a Dice coefficient of at least `threshold`. Case and punctuation don't count. A part is as long as the template; texts so short that
     they can't reach the threshold are not compared with it. Null texts count as empty; equal coefficients go to the
     earlier place. The table may have any other columns.
     """
@@ -37,8 +37,29 @@ def scan_licenses(
     found = found.withColumn("own", run_hashes(F.col("window"), BIGRAM))
     common = F.size(F.array_intersect("own", "pairs"))
     found = found.withColumn("dice", 2 * common / (F.size("own") + F.size("pairs"))).where(F.col("dice") >= threshold - 1e-9)
-    best = F.max(F.struct("dice", "size", (-F.col("start")).alias("back"), "license", F.array_join("window", " ").alias("notice")))
-    found = found.groupBy("doc_id", "family").agg(best.alias("best"))
-    return found.select(
-        "doc_id", "family", "best.license", "best.dice", (-F.col("best.back")).alias("start_word"), "best.notice"
+    place = F.struct((-F.col("dice")).alias("rank"), (-F.col("size")).alias("brief"), "start", "license", "family", "notice")
+    notice = F.array_join("window", " ").alias("notice")
+    found = found.select("doc_id", "start", "size", "dice", "license", "family", notice).distinct()
+    so_far = Window.partitionBy("doc_id").orderBy("start", "size")
+    reached = F.max(F.col("start") + F.col("size")).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("apart", F.coalesce((F.col("start") >= reached).cast("int"), F.lit(1)))
+    found = found.withColumn("cluster", F.sum("apart").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    clusters = found.groupBy("doc_id", "cluster").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    kept = clusters.select("doc_id", F.explode(_best_apart("places")).alias("best"))
+    first = kept.groupBy("doc_id", "best.family", "best.license").agg(F.min("best").alias("best"))
+    return first.select(
+        "doc_id", "family", "license", (-F.col("best.rank")).alias("dice"), F.col("best.start").alias("start_word"), "best.notice"
+    )
+
+
+def _best_apart(places: str) -> Column:
+    """Of places from the best down, those that overlap no better one that is kept."""
+
+    def overlaps(one: Column, other: Column) -> Column:
+        return (one["start"] < other["start"] - other["brief"]) & (other["start"] < one["start"] - one["brief"])
+
+    return F.aggregate(
+        places,
+        F.slice(places, F.lit(1), F.lit(0)),
+        lambda kept, place: F.when(F.exists(kept, lambda better: overlaps(better, place)), kept).otherwise(F.array_append(kept, place)),
     )
