@@ -34,9 +34,9 @@ def matcher_condition(labels: str, matchers: Sequence[Matcher]):
         elif op == "!=":
             c = value != F.lit(text)
         elif op == "=~":
-            c = value.rlike(f"^(?:{text})$")
+            c = value.rlike(rf"^(?:{text})\z")
         elif op == "!~":
-            c = ~value.rlike(f"^(?:{text})$")
+            c = ~value.rlike(rf"^(?:{text})\z")
         else:
             raise ValueError(f"unknown matcher operator {op!r}")
         cond = cond & c
