@@ -24,8 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     How near a text is to its language doesn't count: short texts in scripts with many characters are far from every
     profile, however clean they are.
     """
-    found = identify_languages(docs, learn_profiles(docs), "_language")
-    return found.where(~F.col("_language.lang").eqNullSafe(UNDETERMINED)).drop("_language")
+    profiles = learn_profiles(docs)
+    if not profiles.languages:  # nothing to compare with
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, profiles, "_language")
+    return found.where(F.col("_language.lang") != UNDETERMINED).drop("_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
