@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.helpers import at, naive_utc, raw_samples
+from tests.helpers import naive_utc, raw_samples
 from tidemark.operators.resample import resample_mean
 from tidemark.sources.samples import clean_samples
 from tidemark.streaming.buckets import advance, finish_bucket_stream, read_buckets, start_bucket_stream
@@ -70,4 +70,4 @@ def test_restarted_stream_goes_on_where_it_stopped(spark, tmp_path):
 
 def test_a_stream_that_never_started_has_nothing_to_finish(spark, tmp_path):
     finish_bucket_stream(spark, str(tmp_path / "none"), str(tmp_path / "state"))
-    assert not (tmp_path / "none").exists() and naive_utc(at(0))
+    assert not (tmp_path / "none").exists()
