@@ -92,11 +92,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
 
     looked = windows(documents, anchored, WORDS).drop("passage_id").distinct()
     looked = looked.withColumn("hashes", run_hashes(F.col("window"), WORDS)).drop("window").checkpoint()
-    looked = looked.withColumn("print", simhash(F.col("hashes"))).checkpoint()
-    near = looked.select("*", F.inline(_blocks(F.col("print"), radius))).join(known, ["anchor", "size", "block", "bits"]).where(
+    looked = looked.withColumn("print", simhash(F.col("hashes"))).withColumn("window", F.monotonically_increasing_id()).checkpoint()
+    # the search moves fingerprints only; the runs of a window are fetched once it is near an item
+    prints = looked.select("window", "anchor", "size", "print", F.inline(_blocks(F.col("print"), radius)))
+    near = prints.join(known, ["anchor", "size", "block", "bits"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
     )
-    compared = near.select("doc_id", "passage_id", "size", "start", "hashes").distinct().join(weighed, "passage_id")
+    near = near.select("window", "passage_id").distinct()
+    compared = near.join(looked.select("window", "doc_id", "size", "start", "hashes"), "window").join(weighed, "passage_id")
     shared = F.filter("runs", lambda entry: F.array_contains("hashes", entry["run"]))
     compared = compared.select(
         "doc_id", F.col("passage_id").alias("item_id"), F.col("start").alias("start_word"), F.col("size").alias("words"),
