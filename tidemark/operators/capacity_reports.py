@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import match_windows, window_buckets
-from tidemark.operators.signals import HEADROOM, MIN_PODS, RPS_PER_POD, SERVICE, latest_forecasts
+from tidemark.operators.selection import as_utc
+from tidemark.operators.signals import (
+    CORES_PER_NODE,
+    HEADROOM,
+    MIN_NODES,
+    MIN_PODS,
+    RPS_PER_CORE,
+    RPS_PER_POD,
+    SERVICE,
+    latest_forecasts,
+)
 
 STEP = dt.timedelta(minutes=5)
 HORIZON = dt.timedelta(minutes=60)
@@ -19,6 +29,11 @@ def pods_for(rps: Column) -> Column:
     return F.greatest(F.lit(MIN_PODS), F.ceil(rps * F.lit(HEADROOM) / F.lit(RPS_PER_POD)))
 
 
+def nodes_for(rps: Column) -> Column:
+    """Nodes whose cores serve a request rate with headroom."""
+    return F.greatest(F.lit(MIN_NODES), F.ceil(rps * F.lit(HEADROOM) / F.lit(RPS_PER_CORE) / F.lit(CORES_PER_NODE)))
+
+
 def peaks_in_time(log: DataFrame, delay: dt.timedelta) -> DataFrame:
     """For each service and bucket, the `peak` of the latest forecast made between an hour and ``delay`` before it."""
     value = F.when(F.isnan("yhat"), 0.0).otherwise(F.greatest(F.coalesce("yhat", F.lit(0.0)), F.lit(0.0)))
@@ -75,3 +90,35 @@ def match_traffic(traffic: DataFrame, events: DataFrame, zone: str = "Asia/Seoul
         "match_id", "kickoff", *SERVICE, F.col("peak.value").alias("peak_rps"), (-F.col("peak.back")).alias("peak_minute"),
         "lift", pods_for(F.col("peak.value")).cast("int").alias("peak_pods"),
     )
+
+
+def match_plan(traffic: DataFrame, events: DataFrame, now: dt.datetime, zone: str = "Asia/Seoul") -> DataFrame:
+    """Traffic, pods and nodes to expect of each service around every kickoff after ``now``.
+
+    ``traffic`` is known up to ``now``. What a service usually has at that time of day, outside all match windows, is
+    multiplied by the median lift that past matches gave it as long before or after kickoff. Buckets for which either is
+    unknown are left out; kickoffs whose windows overlap are planned each on its own.
+    """
+    time_of_day = F.date_format(F.from_utc_timestamp("bucket", zone), "HH:mm:ss")
+    kickoff_bucket = F.unix_micros("kickoff") - F.pmod(F.unix_micros("kickoff"), F.lit(int(STEP.total_seconds() * 1_000_000)))
+    windows = match_windows(events).withColumn("match_id", F.lit(0)).distinct()
+    inside = window_buckets(windows).select(
+        "kickoff", "bucket", ((F.unix_micros("bucket") - kickoff_bucket) / 60_000_000).cast("int").alias("offset_minutes")
+    )
+    known = traffic.where("value is not null").select(*SERVICE, "bucket", "value").withColumn("time_of_day", time_of_day)
+    usual = known.join(inside.select("bucket").distinct(), "bucket", "left_anti")
+    usual = usual.groupBy(*SERVICE, "time_of_day").agg(F.median("value").alias("baseline"))
+
+    now = F.lit(as_utc(now))
+    over = windows.where(F.col("window_end") <= now).select("kickoff")
+    past = known.join(inside.join(over, "kickoff"), "bucket").join(usual.where("baseline != 0"), [*SERVICE, "time_of_day"])
+    lifts = past.groupBy(*SERVICE, "offset_minutes").agg(
+        F.median(F.col("value") / F.col("baseline")).alias("lift"), F.count("*").alias("past_matches")
+    )
+    coming = inside.where(F.col("kickoff") > now).withColumn("time_of_day", time_of_day)
+    planned = coming.join(usual, "time_of_day").join(lifts, [*SERVICE, "offset_minutes"])
+    planned = planned.withColumn("expected_rps", F.col("baseline") * F.col("lift"))
+    return planned.select(
+        "kickoff", *SERVICE, "bucket", "offset_minutes", "lift", "past_matches", "expected_rps",
+        pods_for(F.col("expected_rps")).cast("int").alias("pods"), nodes_for(F.col("expected_rps")).cast("int").alias("nodes"),
+    )
