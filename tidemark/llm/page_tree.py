@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|(?P<open>\Z))|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)|[^>]*)>",
     re.S,
 )
@@ -52,9 +53,14 @@ class Node:
 
 
 def parse_page(page: str) -> list[Node]:
-    """Nodes in page order, parents before children. Unclosed, misplaced and unknown tags are put up with."""
+    """Nodes in page order, parents before children. Unclosed, misplaced and unknown tags are put up with.
+
+    Tags that are never closed, and end tags of elements that aren't open, take no longer than others.
+    """
     nodes = [Node(-1, "html")]
     stack: list[tuple[str, int]] = [("html", 0)]
+    open_at: dict[str, list[int]] = defaultdict(list)  # where in the stack each kind of element is open
+    markup_end = page.rfind(">") + 1
     pieces: list[str] = []
     links = linked = unread = position = 0
 
@@ -69,12 +75,16 @@ def parse_page(page: str) -> list[Node]:
     def close(depth: int) -> None:
         nonlocal links, unread
         for tag, _ in stack[depth:]:
+            open_at[tag].pop()
             links -= tag == "a"
             unread -= tag in UNREAD
             if tag in BLOCKS:
                 flush()
         del stack[depth:]
 
+    def innermost(*tags: str) -> int:
+        return max((open_at[tag][-1] for tag in tags if open_at[tag]), default=0)
+
     def read(text: str) -> None:
         nonlocal linked
         if stack[-1][0] == "head" and text.strip():
@@ -84,14 +94,14 @@ def parse_page(page: str) -> list[Node]:
             pieces.append(text)
             linked += len(text) if links else 0
 
-    while found := _MARKUP.search(page, position):
+    while found := _MARKUP.search(page, position, markup_end):
         read(page[position : found.start()])
-        position = found.end()
+        position = found.end() if found["open"] is None else len(page)
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
         if found["end"]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
+            depth = innermost(tag)
             if depth:
                 if tag in BLOCKS:
                     flush()
@@ -102,12 +112,9 @@ def parse_page(page: str) -> list[Node]:
         if tag in BLOCKS:
             flush()
             ends, within = _CLOSES.get(tag, (set(), set()))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in within:
-                    break
-                if stack[depth][0] in ends or stack[depth][0] == "p":
-                    close(depth)
-                    break
+            depth = innermost("p", *ends)
+            if depth > innermost(*within):
+                close(depth)
         if tag in VOID:
             if tag == "br":
                 read(" ")
@@ -125,9 +132,10 @@ def parse_page(page: str) -> list[Node]:
             named = " ".join(attributes[name] for name in attributes if name in _HINTED)
             nodes.append(Node(owner, tag, frozenset(word.lower() for word in _HINT.findall(named)), attributes))
             owner = len(nodes) - 1
+        open_at[tag].append(len(stack))
         stack.append((tag, owner))
         links += tag == "a"
         unread += tag in UNREAD
-    read(page[position:])
+    read(page[position:].partition("<!--")[0])
     flush()
     return nodes
