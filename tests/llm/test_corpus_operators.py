@@ -54,6 +54,37 @@ def assert_classes_as_by_all_pairs(spark, texts):
     return parent
 
 
+def test_texts_that_are_only_half_alike_are_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+    """Many edited copies of one text share large buckets, but are too far from each other to be linked."""
+    draw, original, texts = random.Random(5), prose(5, 150).split(), []
+    for k in range(240):
+        words, size = list(original), 2 if k % 3 == 0 else 30
+        start = draw.randrange(len(words) - size)
+        words[start : start + size] = prose(f"edit {k}", size).split()
+        texts.append(" ".join(words))
+    verify, folder = near_dedup._verify, str(tmp_path)
+
+    def counted(threshold):
+        inner = verify(threshold)
+
+        def run(batches):
+            import uuid
+
+            def seen():
+                for batch in batches:
+                    with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+                        out.write(str(batch.num_rows))
+                    yield batch
+
+            yield from inner(seen())
+
+        return run
+
+    monkeypatch.setattr(near_dedup, "_verify", counted)
+    assert_classes_as_by_all_pairs(spark, texts)
+    assert sum(int(path.read_text()) for path in tmp_path.iterdir()) < 12 * len(texts)
+
+
 def test_near_copies_are_found_as_by_comparing_all_pairs(spark):
     texts = []
     for k in range(12):

@@ -8,9 +8,10 @@ weighted sets. An element is dropped as soon as its next arrival comes later tha
 texts cost little more than one arrival for each element.
 
 Texts that agree in all registers of some band are candidates. Equal texts are one text here, and groups of near
-copies aren't expanded into all pairs: members of a large bucket are first held against its most central text. Then only
-pairs from classes that aren't joined yet are of interest. A bucket is done when all its members are in one class or all
-such pairs are compared; until those are few enough, the whole bucket is split by a new signature.
+copies aren't expanded into all pairs: members of a large bucket are first held against its most central text, which joins
+most of them into classes. Only pairs of different classes are then of interest, and few of them can be alike: each text's
+weight is summed by hash classes of its runs, and two texts share at most the lesser sum of each class. The pairs that this
+bound leaves are verified, so every pair of a bucket is decided.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from tidemark.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 BANDS, ROWS = 24, 6
-#: Bands and registers of the further signatures that split large buckets.
-SPLIT_BANDS, SPLIT_ROWS = 20, 6
-#: Buckets of at most so many texts are compared pair by pair. Larger ones are if that takes fewer than half so many pairs
-#: for each member, and so many times more in each further turn.
+#: Buckets of at most so many texts are compared pair by pair.
 SMALL_BUCKET = 8
+#: Hash classes of runs by which the common weight of two texts is bounded.
+RUN_CLASSES = 128
+#: Large buckets are bounded in blocks of about so many texts by as many.
+BLOCK = 1024
 
 _ARRIVAL = np.uint64(0xD6E8FEB86659FD93)
 
@@ -128,67 +130,100 @@ def _shared(entries: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     ).checkpoint()
 
 
-def _candidates(shared: DataFrame, limit: int, threshold: float) -> DataFrame:
-    """Pairs to verify: all of different classes in bands with less than `limit` apart, else those with a leader.
-
-    The leader is, of the band's smallest class, the text that meets the most others over all bands: near copies of one
-    original meet the original more often than each other.
-    """
-    few = (
+def _small_pairs(shared: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts that meet in a small bucket."""
+    return (
         shared.where(F.col("members") <= SMALL_BUCKET)
         .groupBy("band")
-        .agg(F.sort_array(F.collect_list(F.struct("digest", "weight", "label"))).alias("group"))
+        .agg(F.sort_array(F.collect_list(F.struct("digest", "weight"))).alias("group"))
         .select("group")
         .distinct()
         .select("group", F.posexplode("group").alias("k", "one"))
         .select(
             F.col("one.digest").alias("a"),
             F.explode(
-                F.filter(
-                    F.expr("slice(group, k + 2, size(group))"),
-                    lambda other: (other["label"] != F.col("one.label")) & _comparable(F.col("one"), other, threshold),
-                )
+                F.filter(F.expr("slice(group, k + 2, size(group))"), lambda other: _comparable(F.col("one"), other, threshold))
             ).alias("other"),
         )
         .select("a", F.col("other.digest").alias("b"))
     )
-    large = shared.where(F.col("members") > SMALL_BUCKET)
-    one = F.struct("digest", "weight", "label").alias("one")
 
-    some = large.where(F.col("apart") < limit)
-    main = some.groupBy("band").agg(F.max(F.struct("own", "label"))["label"].alias("main"))
-    others = some.join(main, "band").where("label != main").select("band", "main", F.struct("digest", "weight", "label").alias("other"))
-    crossed = some.select("band", one).join(others, "band").where("one.label = main or one.label != other.label and one.digest < other.digest")
 
-    met = shared.groupBy("digest").agg(F.sum("members").alias("met"))
-    many = large.where(F.col("apart") >= limit)
+def _leader_pairs(large: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each bucket's leader with the texts of other classes.
+
+    The leader is, of the bucket's smallest class, the text that meets the most others over all buckets: near copies of
+    one original meet the original more often than each other.
+    """
+    met = large.groupBy("digest").agg(F.sum("members").alias("met"))
     leader = F.max(F.struct(-F.col("own"), "met", "digest", "weight", "label")).alias("other")
-    leaders = many.join(met, "digest").groupBy("band").agg(leader)
-    led = many.select("band", one).join(leaders, "band").where("one.label != other.label")
+    leaders = large.join(met, "digest").groupBy("band").agg(leader)
+    led = large.select("band", F.struct("digest", "weight", "label").alias("one")).join(leaders, "band")
+    led = led.where((F.col("one.label") != F.col("other.label")) & _comparable(F.col("one"), F.col("other"), threshold))
+    return led.select(F.least("one.digest", "other.digest").alias("a"), F.greatest("one.digest", "other.digest").alias("b"))
 
-    pairs = crossed.select("one", "other").union(led.select("one", F.struct("other.digest", "other.weight", "other.label")))
-    pairs = pairs.where(_comparable(F.col("one"), F.col("other"), threshold))
-    return few.union(pairs.select(F.least("one.digest", "other.digest"), F.greatest("one.digest", "other.digest"))).distinct()
 
+def class_sums(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A text's weight by hash class of its runs. Two texts have at most the sum of the lesser values in common."""
+    return np.bincount((mixed(elements) % np.uint64(RUN_CLASSES)).astype(np.int64), weights, RUN_CLASSES).astype(np.float32)
 
-def _split(entries: DataFrame, involved: DataFrame, turn: int) -> DataFrame:
-    """Splits the buckets of `entries` by the bands of a new signature, independent of all before.
 
-    Texts that are alike meet again in some part of their bucket; those that met by chance rarely do, so that a large
-    bucket of different texts need not be compared pair by pair.
-    """
+def _sum_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = [class_sums(*weighted_shingles(text.as_py())).tobytes() for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(sums, pa.binary())], ["digest", "sums"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for text in batch.column("text"):
-                elements, weights = weighted_shingles(text.as_py())
-                keys.append(band_keys(mixed(elements + np.uint64(turn)), weights, SPLIT_BANDS, SPLIT_ROWS))
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(keys, pa.list_(pa.int64()))], ["digest", "parts"])
 
-    signed = involved.join(entries.select("digest").distinct(), "digest").mapInArrow(sign, "digest binary, parts array<long>")
-    parts = entries.join(signed, "digest").select("band", "digest", "weight", F.explode("parts").alias("part"))
-    return parts.select(F.xxhash64("band", "part").alias("band"), "digest", "weight")
+def _within_bound(threshold: float):
+    least = threshold / (1 + threshold) * (1 - 1e-5)  # the sums have single precision
+
+    def compare(block: pa.Table) -> pa.Table:
+        sums = np.frombuffer(b"".join(block.column("sums").to_pylist()), np.float32).reshape(-1, RUN_CLASSES)
+        totals = sums.sum(axis=1)
+        labels = np.unique(np.array(block.column("label").to_pylist(), object), return_inverse=True)[1]
+        apart = block.column("apart").to_numpy()
+        ones, others = np.flatnonzero(apart), np.flatnonzero(~apart)
+        against, weights, classes = sums[others], totals[others], labels[others]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for one in ones:
+            common = np.minimum(sums[one], against).sum(axis=1)
+            near = others[(common >= least * (totals[one] + weights)) & (classes != labels[one])]
+            found.append((np.full(len(near), one), near))
+        a, b = (pa.array(np.concatenate(side)) for side in zip(*found, strict=True))
+        digests = block.column("digest").combine_chunks()
+        return pa.table({"a": digests.take(a), "b": digests.take(b)})
+
+    return compare
+
+
+def _possible_pairs(large: DataFrame, involved: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different classes in a bucket whose common weight can reach the threshold.
+
+    One text of such a pair is outside the bucket's largest class. So those outside are held against all members, in
+    blocks of bounded size that are dealt over all tasks.
+    """
+    main = large.groupBy("band").agg(F.max(F.struct("own", "label")).alias("main"))
+    wanted = large.select("digest").distinct().hint("merge")
+    sums = involved.join(wanted, "digest").mapInArrow(_sum_by_class, "digest binary, sums binary")
+    placed = large.join(main, "band").join(sums, "digest").select(
+        "band",
+        "digest",
+        "label",
+        "sums",
+        (F.col("label") != F.col("main.label")).alias("outside"),
+        F.ceil(F.col("members") / BLOCK).alias("columns"),
+        F.ceil((F.col("members") - F.col("main.own")) / BLOCK).alias("rows"),
+        F.xxhash64("digest").alias("place"),
+    )
+    ones = placed.where("outside").select(
+        "*", F.lit(True).alias("apart"), F.expr("pmod(place, rows)").alias("row"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column")
+    )
+    others = placed.select(
+        "*", F.lit(False).alias("apart"), F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), F.expr("pmod(place, columns)").alias("column")
+    )
+    blocks = ones.unionByName(others).select("band", "row", "column", "digest", "label", "sums", "apart")
+    pairs = blocks.groupBy("band", "row", "column").applyInArrow(_within_bound(threshold), "a binary, b binary")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _verify(threshold: float):
@@ -231,25 +266,32 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     texts.select("digest", "text").join(wanted, "digest").groupBy("digest").agg(F.first("text").alias("text")).write.parquet(path)
     involved = documents.sparkSession.read.parquet(path)
 
-    links, limit, turn = None, SMALL_BUCKET, 0
-    while True:
-        pairs = _candidates(shared, limit, threshold).checkpoint()
-        found = (
-            pairs.join(involved.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(involved.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_verify(threshold), "a binary, b binary")
-            .checkpoint()
-        )
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-        entries = shared.where(F.col("apart") >= limit).select("band", "digest", "weight")
-        if entries.isEmpty():
+    def alike(pairs: DataFrame) -> DataFrame:
+        one = involved.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
+        other = involved.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
+        # checkpointed first, so that the joins know how many pairs there are
+        found = pairs.distinct().checkpoint().join(one, "a").join(other, "b")
+        return found.mapInArrow(_verify(threshold), "a binary, b binary").checkpoint()
+
+    large = shared.where(F.col("members") > SMALL_BUCKET)
+    entries = large.select("band", "digest", "weight")
+    (before,) = large.agg(F.sum("apart")).first()
+    links = alike(_small_pairs(shared, threshold).union(_leader_pairs(large, threshold)))
+    labels = connected_components(links)
+    while before:
+        large = _shared(entries, labels)
+        (apart,) = large.agg(F.sum("apart")).first()
+        if not apart:
             break
-        turn, limit, shared = turn + 1, limit * SMALL_BUCKET, _shared(entries, labels)
-        if shared.isEmpty():
+        # leaders go on as long as they settle most of what is open
+        led = apart < before / 2
+        found = alike(_leader_pairs(large, threshold) if led else _possible_pairs(large, involved, threshold))
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links)
+        if not led:
             break
-        split = _split(shared.where(F.col("apart") >= limit), involved, turn)
-        shared = shared.where(F.col("apart") < limit).unionByName(_shared(split, labels))
+        before, entries = apart, large.select("band", "digest", "weight")
 
     labels = labels.withColumnRenamed("node", "digest")
     labelled = signed.select("doc_id", "digest").join(labels, "digest", "left")
