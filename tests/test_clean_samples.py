@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.sources.samples import clean_samples
 from tidemark.sources.tables import SCHEMAS
 
@@ -16,3 +18,14 @@ def test_samples_are_grouped_and_shuffled_without_their_labels(spark):
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     (grouped,) = [line for line in plan.splitlines() if "Aggregate" in line and "max_by" in line]
     assert "labels" not in grouped and "entries" not in grouped
+
+
+def test_a_days_samples_of_one_series_stay_in_one_partition(spark):
+    rows = [("m", {"a": str(k % 3)}, TIME + dt.timedelta(minutes=k), "1", None) for k in range(60)]
+    clean = clean_samples(spark.createDataFrame(rows, SCHEMAS["metric_samples"]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = clean.select("series_id", F.spark_partition_id()).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(places) == 3
