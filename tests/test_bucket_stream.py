@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import naive_utc, raw_samples
 from tidemark.operators.resample import resample_mean
 from tidemark.sources.samples import clean_samples
-from tidemark.streaming.buckets import advance, finish_bucket_stream, read_buckets, start_bucket_stream
+from tidemark.streaming.buckets import advance, finish_bucket_stream, in_time, read_buckets, start_bucket_stream
 from tidemark.streaming.samples import sample_stream
 
 
@@ -58,6 +58,16 @@ def test_result_does_not_depend_on_the_batches(spark, tmp_path, cuts):
     assert set(early) <= set(expected)
 
 
+def test_only_samples_near_the_watermark_are_shuffled_to_judge_them(spark):
+    rows = made_up(5)
+    found = in_time(raw_samples(spark, rows), None)
+    times = sorted(naive_utc(r["ts"]) for r in found.collect())
+    assert times == sorted(naive_utc(r["ts"]) for r in raw_samples(spark, kept_in_time(rows)).collect())
+    parts = found._jdf.queryExecution().optimizedPlan().children()
+    ordered_in_minutes = ["RangeFrame" in parts.apply(k).toString() for k in range(parts.size())]
+    assert ordered_in_minutes == [False, True]
+
+
 def test_restarted_stream_goes_on_where_it_stopped(spark, tmp_path):
     rows = made_up(4, 120)
     folder, table, checkpoint = (str(tmp_path / name) for name in ("arrivals", "buckets", "checkpoint"))

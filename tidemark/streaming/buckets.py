@@ -32,24 +32,42 @@ _STATE_SCHEMA = "metric string, labels map<string,string>, ts timestamp, value s
 _BUCKET_SCHEMA = "group_id string, bucket timestamp, value double, n_values bigint, batch bigint"
 
 
-def with_greatest_time(samples: DataFrame, seen: dt.datetime | None) -> DataFrame:
-    """Adds `greatest`: the greatest `ts` that had arrived when the sample did, samples of the same moment included.
+def in_time(samples: DataFrame, seen: dt.datetime | None, delay: dt.timedelta = DELAY) -> DataFrame:
+    """The samples that aren't late: `ts` is at most `delay` before the greatest `ts` that had arrived when they did.
 
-    Samples without `received_at` arrive after all others, in order of `ts`. `seen` is the greatest time before these
-    samples. The running maximum is taken within each minute of arrival; only one row for each such minute is ordered as
-    a whole.
+    Samples of the same moment have arrived too. Samples without `received_at` arrive after all others, in order of
+    `ts`. `seen` is the greatest time before these samples.
+
+    The greatest times at the start and at the end of its minute of arrival decide almost every sample, so that it needn't
+    be shuffled. There is one row for a minute, few enough to order as a whole and to broadcast. Only for samples
+    between both bounds is the running maximum taken within their minute, and the others lend it no more than their times.
     """
+    minute = ["unstamped", "minute"]
     arrival = F.coalesce("received_at", "ts")
-    minute = [F.col("received_at").isNull().alias("unstamped"), F.date_trunc("minute", arrival).alias("minute")]
-    placed = samples.select("*", *minute, arrival.alias("arrival"))
-    minutes = placed.groupBy("unstamped", "minute").agg(F.max("ts").alias("ts"))
-    before = Window.orderBy("unstamped", "minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select("unstamped", "minute", F.max("ts").over(before).alias("before"))
-    by_then = Window.partitionBy("unstamped", "minute").orderBy("arrival").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    within = placed.withColumn("within", F.max("ts").over(by_then)).join(minutes, ["unstamped", "minute"])
-    # greatest leaves nulls out
-    greatest = F.greatest("within", "before", F.lit(seen).cast("timestamp"))
-    return within.select(*samples.columns, greatest.alias("greatest"))
+    placed = samples.select(
+        "*", F.col("received_at").isNull().alias("unstamped"), F.date_trunc("minute", arrival).alias("minute")
+    )
+    minutes = placed.groupBy(*minute).agg(F.max("ts").alias("ts"))
+
+    def greatest_until(row: int):
+        # greatest leaves nulls out
+        until = Window.orderBy(*minute).rowsBetween(Window.unboundedPreceding, row)
+        return F.greatest(F.max("ts").over(until), F.lit(seen).cast("timestamp"))
+
+    bounds = minutes.select(*minute, greatest_until(-1).alias("before"), greatest_until(0).alias("after"))
+    placed = placed.join(F.broadcast(bounds), minute)
+
+    def reaches(greatest: str):
+        return F.col("ts") >= F.col(greatest) - F.lit(delay)
+
+    unsure = placed.where(~reaches("after") & F.coalesce(reaches("before"), F.lit(True)))
+    unsure = unsure.select(*minute, arrival.alias("arrival"), "ts", "before", F.struct(*samples.columns).alias("sample"))
+    raising = placed.where(F.coalesce(F.col("ts") > F.col("before"), F.lit(True)))
+    times = unsure.unionByName(raising.select(*minute, arrival.alias("arrival"), "ts"), allowMissingColumns=True)
+    by_then = Window.partitionBy(*minute).orderBy("arrival").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    times = times.withColumn("greatest", F.greatest(F.max("ts").over(by_then), "before"))
+    found = times.where(F.col("sample").isNotNull() & reaches("greatest")).select("sample.*")
+    return placed.where(reaches("after")).select(*samples.columns).unionByName(found)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -86,8 +104,7 @@ def advance(arrived: DataFrame, batch_id: int, table: str, checkpoint: str, dela
     (latest,) = judged.agg(F.max("ts")).first()
     seen = max((time for time in (before, latest) if time is not None), default=None)
 
-    in_time = with_greatest_time(judged, before).where(F.col("ts") >= F.col("greatest") - F.lit(delay))
-    samples = in_time.select(*SAMPLE_COLUMNS)
+    samples = in_time(judged, before, delay)
     if state is not None:
         samples = samples.unionByName(state.where(F.col("stage") == OPEN).select(*SAMPLE_COLUMNS))
     end = bucket_start("ts", STEP_SECONDS) + F.lit(dt.timedelta(seconds=STEP_SECONDS))
