@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.sources.samples import clean_samples
+from tidemark.sources.samples import clean_samples, read_clean_samples, write_clean_samples
 from tidemark.sources.tables import SCHEMAS
 
 TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -29,3 +29,11 @@ def test_a_days_samples_of_one_series_stay_in_one_partition(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(places) == 3
+
+
+def test_stored_samples_get_their_series_name_where_they_are_written(spark, tmp_path):
+    rows = [("m", {"b": "2", "a": "1"}, TIME, "1", TIME), ("n", {}, TIME, "2", TIME)]
+    clean = clean_samples(spark.createDataFrame(rows, SCHEMAS["metric_samples"]))
+    write_clean_samples(clean.drop("series_id"), str(tmp_path / "table"))
+    stored = read_clean_samples(spark, str(tmp_path / "table"))
+    assert {(r["series_id"], r["metric"], r["value"]) for r in stored.collect()} == {('m{a="1",b="2"}', "m", 1.0), ("n{}", "n", 2.0)}
