@@ -97,6 +97,15 @@ def test_counter_rate_needs_two_samples_and_caps_left_extension(spark):
     assert rows[0]["rate"] == pytest.approx(15.0 * (30 + 10 + 20) / 30 / 300)
 
 
+def test_counter_rates_are_summed_up_in_sorted_order_without_unused_names(spark):
+    samples = spark.createDataFrame([], "series_id string, metric string, labels map<string,string>, ts timestamp, value double")
+    rates = counter_rate(samples.repartition("ts"), "c", at(300), at(600), carry={"pod": F.col("labels")["pod"]})
+    plan = rates.select("pod", "rate")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan and plan.count("Sort [") == 1
+    (summed,) = [line for line in plan.splitlines() if "partial_count" in line]
+    assert "series_id" not in summed and "pod" in summed
+
+
 def test_step_align_takes_the_latest_sample_in_the_lookback(spark):
     raw = raw_samples(spark, [("g", CPU, 10, "1", 11), ("g", CPU, 290, "2", 291), ("g", CPU, 300, "3", 301)])
     rows = step_align(clean_samples(raw), "g", at(0), at(900)).orderBy("ts").collect()
