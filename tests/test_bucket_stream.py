@@ -5,9 +5,10 @@ import random
 
 import pytest
 
-from tests.helpers import naive_utc, raw_samples
+from tests.helpers import at, naive_utc, raw_samples
 from tidemark.operators.resample import resample_mean
 from tidemark.sources.samples import clean_samples
+from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.buckets import advance, finish_bucket_stream, in_time, read_buckets, start_bucket_stream
 from tidemark.streaming.samples import sample_stream
 
@@ -68,6 +69,41 @@ def test_only_samples_near_the_watermark_are_shuffled_to_judge_them(spark):
     assert ordered_in_minutes == [False, True]
 
 
+def test_a_batch_is_read_at_most_four_times(spark, tmp_path):
+    rows, read = made_up(6), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(raw_samples(spark, rows).rdd.map(counted), SCHEMAS["metric_samples"])
+    advance(batch, 0, str(tmp_path / "buckets"), str(tmp_path / "state"))
+    assert read.value <= 4 * len(rows)
+
+
+def test_odd_samples_are_judged_or_wait_like_others(spark, tmp_path):
+    a, b = {"pod": "a"}, {"pod": "b"}
+    odd = [
+        ("cpu", a, None, "1", at(30)),  # without a time it is in no bucket
+        ("cpu", a, None, "1", None),
+        ("cpu", None, at(10), "2", at(20)),
+        ("cpu", b, at(10), None, at(20)),
+        ("cpu", b, at(10), "3", at(20)),
+        ("cpu", b, at(10), "3", at(20)),
+        ("cpu", b, at(2000), "4", at(2100)),
+        ("cpu", b, at(1000), "5", at(2100)),
+        ("cpu", b, at(1500), "6", None),
+    ]
+    table, state = str(tmp_path / "buckets"), str(tmp_path / "state")
+    advance(spark.createDataFrame([], SCHEMAS["metric_samples"]), 0, table, state)
+    advance(spark.createDataFrame(odd, SCHEMAS["metric_samples"]), 1, table, state)
+    assert read_buckets(spark, table).count() == 0
+    finish_bucket_stream(spark, table, state)
+    found = {(r["group_id"], naive_utc(r["bucket"]), r["value"]) for r in read_buckets(spark, table).collect()}
+    expected = [(None, 0, 2.0), ('cpu{pod="b"}', 0, 3.0), ('cpu{pod="b"}', 1800, 4.0), ('cpu{pod="b"}', 1500, 6.0)]
+    assert found == {(group, naive_utc(at(bucket)), value) for group, bucket, value in expected}
+
+
 def test_restarted_stream_goes_on_where_it_stopped(spark, tmp_path):
     rows = made_up(4, 120)
     folder, table, checkpoint = (str(tmp_path / name) for name in ("arrivals", "buckets", "checkpoint"))
