sample_ingest: write clean samples in smaller tasks, so that they don't spill

Symptom: tasks that write the clean table spilled to disk as they sorted samples by metric and date.
Evidence: on 8.5 million samples (local, 8 cores, 6.3 GB heap, 200 shuffle partitions) they spilled 232 MB and one held 453 MB. Labels of neighbouring samples take hardly any room in the shuffle, but ten times as much in memory, so tasks sized by shuffled bytes were too large.
Fix: while the table is written, a task takes in 16 MB of shuffled data at most, or less if the session says so.
Effect: at 1 GB of input CPU 1334 -> 1299 s, shuffle 2.49 -> 2.49 GB, spill 0.40 -> 0.00 GB, read 2.19 -> 2.21 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 906 -> 319 MB; at 6 GB of input CPU 6383 -> 6478 s, shuffle 14.98 -> 14.98 GB, spill 3.81 -> 0.00 GB, read 13.37 -> 13.21 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 1007 -> 319 MB; with hot keys, at 1 GB of input CPU 1286 -> 1363 s, shuffle 2.49 -> 2.49 GB, spill 0.40 -> 0.00 GB, read 2.19 -> 2.21 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 906 -> 319 MB.

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def tasks_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Adaptive execution aims at tasks that read ``size`` shuffled bytes in this block, or fewer if the session says so."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", before.strip().lower()).groups()
+    spark.conf.set(name, str(min(size, int(number) * 1024 ** "bkmgtp".index(unit or "b"))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, as the cluster names it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_entries, parse_number, series_id
+from tidemark.session import tasks_of_at_most
 
 CLEAN_COLUMNS = ["series_id", "metric", "labels", "ts", "value", "received_at"]
 CLEAN_TABLE_SCHEMA = (
@@ -16,6 +17,9 @@ CLEAN_TABLE_SCHEMA = (
 #: Partitions over which the days of one series are dealt at most.
 SPREAD = 16
 
+#: Shuffled bytes that a task takes in to write clean samples.
+WRITE_BYTES = 16 * 1024 * 1024
+
 
 def clean_samples(raw: DataFrame) -> DataFrame:
     """One row per distinct ``(series_id, ts)``; resends are resolved deterministically.
@@ -83,8 +87,12 @@ def write_clean_samples(clean: DataFrame, path: str) -> None:
     day), so no single task writes it all.  The name of a series is as long as
     its labels and follows from them, so it is neither shuffled nor sorted with
     them, but made again as rows are written.
+
+    Samples of one series follow each other in the shuffle, where their labels
+    take hardly any room; in memory every sample has its own, ten times as much.
+    So a task takes in less than usual, or it would spill as it sorts.
     """
-    (
+    writer = (
         clean.drop("series_id")
         .withColumn("date", F.to_date("ts"))
         .hint("rebalance", "metric", "date")
@@ -93,8 +101,9 @@ def write_clean_samples(clean: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("metric", "date")
-        .parquet(path)
     )
+    with tasks_of_at_most(clean.sparkSession, WRITE_BYTES):
+        writer.parquet(path)
 
 
 def read_clean_samples(spark: SparkSession, path: str) -> DataFrame:
